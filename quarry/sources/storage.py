@@ -98,3 +98,20 @@ def state_dir(spark: SparkSession, job: str, *keys: str) -> str:
     parameters, so that a restarted job finds the rounds it already finished."""
     key = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/quarry-state/{job}/{key}"
+
+
+class IncompleteOutputError(RuntimeError):
+    """A target folder exists but holds no finished output."""
+
+
+def write_once(spark: SparkSession, path: str, write) -> bool:
+    """Run ``write(path)`` unless ``path`` already holds a finished output
+    (Spark's ``_SUCCESS`` marker). Never deletes anything: a folder left
+    without a marker by an interrupted job is reported, not removed.
+    Returns whether a write happened."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return False
+    if exists(spark, path):
+        raise IncompleteOutputError(f"{path} exists without a finished output; remove it or choose a new folder")
+    write(path)
+    return True
