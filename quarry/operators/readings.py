@@ -36,13 +36,14 @@ def _parts(line: Column, drop_cr: bool) -> Column:
     return split_all(drop_trailing_cr(line) if drop_cr else line, ",")
 
 
-def parse_lines(obs: DataFrame, drop_cr: bool = True, line_col: str = "line") -> DataFrame:
+def parse_lines(obs: DataFrame, drop_cr: bool = True, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Project every raw line into typed reading columns plus a ``reason``:
     the first of ``no_comma``, ``few_fields``, ``bad_date``, ``bad_value`` that
-    applies, else ``ok``. Nothing is dropped here."""
+    applies, else ``ok``. Nothing is dropped here; with ``keep_line`` the raw
+    line stays as well."""
     line = drop_trailing_cr(F.col(line_col)) if drop_cr else F.col(line_col)
     parts = split_all(line, ",")
-    keep = [c for c in obs.columns if c != line_col]
+    keep = [c for c in obs.columns if c != line_col or keep_line]
     staged = obs.select(*keep, line.alias("_line"), parts.alias("_parts"))
     p = F.col("_parts")
     date_txt, value_txt = field(p, 2), field(p, 4)

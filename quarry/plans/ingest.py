@@ -33,7 +33,7 @@ def ingest_observations(
     Accepted: after dropping one trailing carriage return, at least four
     fields, a non-empty station id, a real ``yyyyMMdd`` date and a 32-bit
     integer value. Repeated lines are all kept."""
-    parsed = R.parse_lines(obs_lines, drop_cr=True)
+    parsed = R.parse_lines(obs_lines, drop_cr=True, keep_line=True)
     reason = F.when((F.col("reason") == "ok") & (F.col("station_id") == ""), "no_station").otherwise(F.col("reason"))
     staged_df = parsed.select(*READING_COLUMNS, reason.alias("reason"), "line")
     storage.write_once(spark, staging_path, lambda p: staged_df.write.parquet(p))

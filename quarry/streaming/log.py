@@ -1,0 +1,56 @@
+"""An append-only table of micro-batch outputs with exactly-once reads.
+
+``foreachBatch`` hands every micro-batch to :func:`append_batch`, which writes
+it to its own folder ``batch-<id>-<attempt>``. A replayed batch (after a crash
+between writing and committing the streaming offsets) writes a second
+attempt of the same id; :func:`read_batches` keeps exactly one finished attempt
+per batch id, so no batch is lost or applied twice. Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.sources import storage
+
+
+def append_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one micro-batch (with a ``batch_id`` column) unless an attempt of
+    this batch already finished."""
+    spark = df.sparkSession
+    if batch_id in finished_batches(spark, log_path):
+        return
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(
+        f"{log_path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    )
+
+
+def finished_batches(spark: SparkSession, log_path: str) -> dict[int, str]:
+    """Batch id → folder of one finished attempt."""
+    done: dict[int, str] = {}
+    for name in storage.list_names(spark, log_path):
+        bits = name.split("-")
+        if len(bits) == 3 and bits[0] == "batch" and bits[1].isdigit():
+            path = f"{log_path}/{name}"
+            if int(bits[1]) not in done and storage.exists(spark, f"{path}/_SUCCESS"):
+                done[int(bits[1])] = path
+    return done
+
+
+def read_batches(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
+    """All finished batches as one DataFrame (empty with ``schema`` if none)."""
+    paths = [p for _, p in sorted(finished_batches(spark, log_path).items())]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return spark.read.parquet(*paths)
+
+
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the greatest ``batch_id`` per key: the current table when every
+    batch carries the full new value of the keys it changed."""
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    agg = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
