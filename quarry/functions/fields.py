@@ -8,19 +8,18 @@ pass as an integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits only (no blanks, no decimal point).
 INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 # Exactly eight ASCII digits, read as yyyyMMdd.
 DATE_TEXT_PATTERN = r"^[0-9]{8}\z"
-DATE_FORMAT = "yyyyMMdd"
 
 
 def drop_trailing_cr(line: Column) -> Column:
     """Remove one carriage return at the very end of a line, if present."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_all(line: Column, sep: str = ",") -> Column:
@@ -43,8 +42,18 @@ def int32_or_null(text: Column) -> Column:
 
 def date_or_null(text: Column) -> Column:
     """The calendar date spelled as eight ASCII digits ``yyyyMMdd``, or null when
-    the text is not such a date (``20140230`` is null)."""
-    return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_FORMAT))
+    the text is not such a date (``20140230`` is null). Uses the plain
+    ``yyyy-MM-dd`` cast, which is much cheaper than a pattern formatter."""
+    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(DATE_TEXT_PATTERN), iso.try_cast("date"))
+
+
+def computed_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Project ``cols`` through a one-row generator. Catalyst pushes filters
+    below ordinary projections by inlining the projected expressions, so a
+    filter on a parsed field would repeat the whole parse; a filter above a
+    generator stays above it, and each expression here runs once per row."""
+    return df.select(F.inline(F.array(F.struct(*cols))))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -27,9 +27,11 @@ COMMENT_PATTERN = r"(?s)<!--.*?(?:-->|\z)"
 # div start/end tags and a start tags; quoted values may contain '>'.
 TAG_PATTERN = r"""(?i)<(?:/?div|a)(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Walk the attributes of a start tag up to the one named NAME (exact case) and
-# capture its quoted value, quotes included.
+# capture its quoted value, quotes included. The walk is possessive: attributes
+# are consumed whole, so a name inside another attribute's value never counts.
 _ATTR_TEMPLATE = (
-    r"""^<[A-Za-z]+(?:\s+(?!{name}\s*=)[^\s=/>"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?)*\s+{name}\s*=\s*("[^"]*"|'[^']*')"""
+    r"""^<[A-Za-z]++(?:\s++(?!{name}\s*=)[^\s=/>"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+"""
+    r"""\s++{name}\s*+=\s*+("[^"]*+"|'[^']*+')"""
 )
 
 
@@ -48,11 +50,12 @@ def _tag_info(t: Column, container_id: str) -> Column:
         .when(head.startswith("<div"), 1)
         .otherwise(3)
     )
-    is_container = F.lower(quoted_attr(t, "id")) == container_id.lower()
+    # Only opening divs need their id and only anchors their href.
+    is_container = head.startswith("<div") & ~t.endswith("/>") & (F.lower(quoted_attr(t, "id")) == container_id.lower())
     return F.struct(
         kind.alias("kind"),
         F.coalesce(is_container, F.lit(False)).alias("container"),
-        quoted_attr(t, "href").alias("href"),
+        F.when(head.startswith("<a"), quoted_attr(t, "href")).alias("href"),
     )
 
 

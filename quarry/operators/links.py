@@ -60,16 +60,46 @@ def build_adjacency(links: DataFrame) -> DataFrame:
 
     Vertices are record names plus link targets. Records sharing a name have
     their lists concatenated; a target without a record gets an empty list.
-    Target rows carry a null list, which ``collect_list`` skips, so a hub
-    linked from millions of pages adds nothing to its partial aggregation
-    buffer: the single shuffle moves at most one row per (task, vertex).
+    Each record emits, in one ``explode``, itself and one row per target with
+    a null list, so the input is scanned and parsed once. ``collect_list``
+    skips the null lists, so a hub linked from millions of pages adds nothing
+    to its partial aggregation buffer: the single shuffle moves at most one
+    row per (task, vertex) for targets.
     """
-    records = links.select("page", "outlinks")
-    targets = links.select(F.explode("outlinks").alias("page"), F.lit(None).cast("array<string>").alias("outlinks"))
-    grouped = records.unionByName(targets).groupBy("page").agg(F.collect_list("outlinks").alias("_lists"))
+    no_list = F.lit(None).cast("array<string>")
+    rows = F.concat(
+        F.array(F.struct(F.col("page").alias("page"), F.col("outlinks").alias("outlinks"))),
+        F.transform("outlinks", lambda t: F.struct(t.alias("page"), no_list.alias("outlinks"))),
+    )
+    vertex_rows = links.select(F.explode(rows).alias("v")).select("v.page", "v.outlinks")
+    grouped = vertex_rows.groupBy("page").agg(F.collect_list("outlinks").alias("_lists"))
     return grouped.select("page", F.flatten("_lists").alias("outlinks"))
 
 
+def link_rows(links: DataFrame) -> DataFrame:
+    """``(page, src, out, is_record)`` from one ``explode`` per record: the record
+    itself (``src`` null, ``out`` its list length) and each list entry (``page``
+    the target, ``src`` the record's name). Link reports group these rows once
+    by ``page`` instead of joining the graph with itself."""
+    rows = F.concat(
+        F.array(
+            F.struct(
+                F.col("page").alias("page"),
+                F.lit(None).cast("string").alias("src"),
+                F.size("outlinks").cast("bigint").alias("out"),
+                F.lit(True).alias("is_record"),
+            )
+        ),
+        F.transform(
+            "outlinks",
+            lambda t: F.struct(
+                t.alias("page"), F.col("page").alias("src"), F.lit(0).cast("bigint").alias("out"), F.lit(False).alias("is_record")
+            ),
+        ),
+    )
+    return links.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def graph_stats(adjacency: DataFrame) -> DataFrame:
     """One row ``(n_pages, n_dangling)``: vertices and vertices without out-links."""
     return adjacency.agg(

@@ -118,9 +118,14 @@ class RankRun:
             weighted_edges(adj).write.parquet(f"{path}/edges")
             ready = [path]
         self.prep = sorted(ready)[0]
-        self.vertices = self.spark.read.parquet(f"{self.prep}/vertices")
-        # Laid out by source once per run and kept (recomputable from storage if
-        # an executor is lost); per round only the rank table moves to match.
+        # Edges laid out by source and vertices by page, once per run, and kept
+        # (recomputable from storage if an executor is lost): per round only
+        # the rank table and the summed inflow move.
+        self.vertices = (
+            self.spark.read.parquet(f"{self.prep}/vertices")
+            .repartition(self.parts, "page")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         self.edges = (
             self.spark.read.parquet(f"{self.prep}/edges")
             .repartition(self.parts, "src")
@@ -148,14 +153,15 @@ class RankRun:
             return inflow.join(self.vertices, "page").select(
                 "page", (F.lit(a / self.n) + F.lit(1 - a) * F.col("inflow")).alias("rank"), "dangling"
             )
-        mass = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
+        # Dangling mass as a scalar subquery of this round's plan (no driver trip).
+        mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
         if self.rule.mode == "personal":
             at_source = F.col("page") == F.lit(self.rule.source)
             jump: Column = F.when(at_source, F.lit(a)).otherwise(F.lit(0.0))
-            spread: Column = F.when(at_source, F.lit(mass)).otherwise(F.lit(0.0))
+            spread: Column = F.when(at_source, mass).otherwise(F.lit(0.0))
         else:
-            jump, spread = F.lit(a / self.n), F.lit(mass / self.n)
+            jump, spread = F.lit(a / self.n), mass / F.lit(float(self.n))
         return self.vertices.join(inflow, "page", "left").select(
             "page", (jump + F.lit(1 - a) * (received + spread)).alias("rank"), "dangling"
         )
@@ -166,35 +172,48 @@ class RankRun:
         return path
 
     def run(self, iterations: int | None, tolerance: float | None = None, max_rounds: int = 100) -> tuple[DataFrame, int]:
-        """Run (or resume) until ``iterations`` rounds are done, or, with
-        ``tolerance``, until the summed absolute change of a round falls below
-        it (at most ``max_rounds``). Returns ``(ranks, rounds_run)``."""
+        """Ranks after ``iterations`` rounds, or, with ``tolerance``, after the
+        first round whose summed absolute change is below it (at most
+        ``max_rounds``). Returns ``(ranks, rounds)``.
+
+        Finished rounds are reused, so runs of the same rule with different
+        round counts share their work, and a stopped run continues from its
+        last finished round."""
         if self.n == 0:
             return self.vertices.select("page", F.lit(0.0).alias("rank")), 0
         done = self._finished("round-")
-        k = max(done) if done else 0
-        current = self.spark.read.parquet(done[k]) if done else self._initial()
         limit = iterations if iterations is not None else max_rounds
-        converged = False
-        if tolerance is not None and k > 0:
-            converged = self._change(k, done) < tolerance
-        while k < limit and not converged:
-            nxt = self.spark.read.parquet(self._write_round(k + 1, self._step(current)))
-            if tolerance is not None:
-                converged = self._delta(current, nxt) < tolerance
-            current, k = nxt, k + 1
+        if tolerance is None:
+            if limit in done:
+                return self.spark.read.parquet(done[limit]).select("page", "rank"), limit
+            k = max([r for r in done if r < limit], default=0)
+        else:
+            k = 0
+        current = self.spark.read.parquet(done[k]) if k else self._initial()
+        while k < limit:
+            if k + 1 in done:
+                path = done[k + 1]
+            else:
+                path = self._write_round(k + 1, self._step(current))
+            nxt = self.spark.read.parquet(path)
+            k += 1
+            if tolerance is not None and self._change(path, current, nxt) < tolerance:
+                return nxt.select("page", "rank"), k
+            current = nxt
         return current.select("page", "rank"), k
 
-    def _delta(self, old: DataFrame, new: DataFrame) -> float:
+    def _change(self, path: str, old: DataFrame, new: DataFrame) -> float:
+        """Summed absolute change of a round, remembered next to the round."""
+        marker = f"{path}/_CHANGE"
+        if storage.exists(self.spark, marker):
+            return float(storage.read_text_file(self.spark, marker))
         o = old.select("page", F.col("rank").alias("_old"))
         d = new.join(o, "page", "full").agg(
             F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))))
         )
-        return float(d.collect()[0][0] or 0.0)
-
-    def _change(self, k: int, done: dict[int, str]) -> float:
-        old = self.spark.read.parquet(done[k - 1]) if k - 1 in done else self._initial()
-        return self._delta(old, self.spark.read.parquet(done[k]))
+        change = float(d.collect()[0][0] or 0.0)
+        storage.write_text_file(self.spark, marker, repr(change))
+        return change
 
 
 def pagerank(

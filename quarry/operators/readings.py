@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.fields import (
+    computed_once,
     date_or_null,
     drop_trailing_cr,
     empty_to_null,
@@ -32,41 +33,40 @@ MISSING_VALUE = -9999  # sentinel for a missing reading in the raw files
 REJECT_REASONS = ("no_comma", "few_fields", "bad_date", "bad_value")
 
 
-def _parts(line: Column, drop_cr: bool) -> Column:
-    return split_all(drop_trailing_cr(line) if drop_cr else line, ",")
-
-
 def parse_lines(obs: DataFrame, drop_cr: bool = True, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Project every raw line into typed reading columns plus a ``reason``:
     the first of ``no_comma``, ``few_fields``, ``bad_date``, ``bad_value`` that
     applies, else ``ok``. Nothing is dropped here; with ``keep_line`` the raw
-    line stays as well."""
+    line stays as well.
+
+    The line is split once and each field is converted once (see
+    :func:`computed_once`); the reason is then a cheap test on those columns,
+    so filtering on it does not repeat the parse."""
     line = drop_trailing_cr(F.col(line_col)) if drop_cr else F.col(line_col)
-    parts = split_all(line, ",")
     keep = [c for c in obs.columns if c != line_col or keep_line]
-    staged = obs.select(*keep, line.alias("_line"), parts.alias("_parts"))
+    split = computed_once(obs, *[F.col(c) for c in keep], split_all(line, ",").alias("_parts"))
     p = F.col("_parts")
-    date_txt, value_txt = field(p, 2), field(p, 4)
-    obs_date, value = date_or_null(date_txt), int32_or_null(value_txt)
-    reason = (
-        F.when(F.instr("_line", ",") == 0, "no_comma")
-        .when(F.size(p) < 4, "few_fields")
-        .when(obs_date.isNull(), "bad_date")
-        .when(value.isNull(), "bad_value")
-        .otherwise("ok")
-    )
-    return staged.select(
-        *keep,
+    typed = computed_once(
+        split,
+        *[F.col(c) for c in keep],
         field(p, 1).alias("station_id"),
-        obs_date.alias("obs_date"),
+        date_or_null(field(p, 2)).alias("obs_date"),
         field(p, 3).alias("element"),
-        value.alias("value"),
+        int32_or_null(field(p, 4)).alias("value"),
         empty_to_null(field(p, 5)).alias("mflag"),
         empty_to_null(field(p, 6)).alias("qflag"),
         empty_to_null(field(p, 7)).alias("sflag"),
         empty_to_null(field(p, 8)).alias("obs_time"),
-        reason.alias("reason"),
+        F.size(p).alias("_n"),
     )
+    reason = (
+        F.when(F.col("_n") == 1, "no_comma")
+        .when(F.col("_n") < 4, "few_fields")
+        .when(F.col("obs_date").isNull(), "bad_date")
+        .when(F.col("value").isNull(), "bad_value")
+        .otherwise("ok")
+    )
+    return typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason"))
 
 
 def readings(obs: DataFrame) -> DataFrame:
@@ -86,18 +86,22 @@ def classic_readings(obs: DataFrame, element: str | None = None) -> DataFrame:
     at; the result then has ``valid`` telling whether its value parsed, so that
     callers can count rejects in the same pass. Without ``element`` only valid
     readings of all elements are returned."""
-    p = _parts(F.col("line"), drop_cr=False)
     keep = [c for c in obs.columns if c != "line"]
-    staged = obs.select(*keep, p.alias("_parts")).where(F.size("_parts") >= 4)
-    out = staged.select(
-        *keep,
-        field(F.col("_parts"), 1).alias("station_id"),
-        field(F.col("_parts"), 3).alias("element"),
-        int32_or_null(field(F.col("_parts"), 4)).alias("value"),
+    split = computed_once(obs, *[F.col(c) for c in keep], split_all(F.col("line"), ",").alias("_parts"))
+    p = F.col("_parts")
+    staged = split.where(F.size(p) >= 4)
+    if element is not None:
+        staged = staged.where(field(p, 3) == element)
+    out = computed_once(
+        staged,
+        *[F.col(c) for c in keep],
+        field(p, 1).alias("station_id"),
+        field(p, 3).alias("element"),
+        int32_or_null(field(p, 4)).alias("value"),
     )
     if element is None:
         return out.where(F.col("value").isNotNull())
-    return out.where(F.col("element") == element).withColumn("valid", F.col("value").isNotNull())
+    return out.withColumn("valid", F.col("value").isNotNull())
 
 
 def select_element(obs: DataFrame, element: str = "TMAX", strict: bool = False) -> DataFrame:

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import readings as R
 from quarry.operators.topk import top_k_per_group
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_rows
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "obs_lines")
+    return spread_rows(read_table(spark, tables_dir, "obs_lines"))
 
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ from quarry.operators import links as L
 from quarry.operators import ranking as RK
 from quarry.operators.topk import top_k
 from quarry.sources import storage
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import read_table, spread_rows, table_path
 
 MAIN_PAGE = "Main_Page"
 
 
 def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_dump")
+    return spread_rows(read_table(spark, tables_dir, "page_dump"))
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,46 +111,49 @@ def out_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex: list entries naming it and distinct vertices listing it.
 
-    The distinct count is planned as a two-level aggregation whose first level
-    de-duplicates (source, target) pairs map-side, so hubs stay cheap."""
-    adj = _adjacency(spark, tables_dir)
-    e = L.edges(adj)
-    counts = e.groupBy(F.col("dst").alias("page")).agg(
-        F.count(F.lit(1)).alias("in_links"), F.count_distinct("src").alias("n_sources")
-    )
-    return adj.select("page").join(counts, "page", "left").select(
-        "page", F.coalesce("in_links", F.lit(0)).alias("in_links"), F.coalesce("n_sources", F.lit(0)).alias("n_sources")
+    One pass: every record and every list entry becomes a row keyed by the
+    page it names, grouped once. The distinct count is planned as a two-level
+    aggregation that first de-duplicates (page, source) pairs map-side, so a
+    hub costs one row per task and source."""
+    rows = L.link_rows(_links(spark, tables_dir))
+    return rows.groupBy("page").agg(
+        F.count_if(~F.col("is_record")).alias("in_links"), F.count_distinct("src").alias("n_sources")
     )
 
 
 def red_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Targets without a record of their own and how many pages link them."""
-    links = _links(spark, tables_dir)
-    named = links.select("page").distinct()
-    e = links.select("page", F.explode("outlinks").alias("dst"))
-    counts = e.groupBy(F.col("dst").alias("target")).agg(F.count_distinct("page").alias("n_sources"))
-    return counts.join(named, counts["target"] == named["page"], "left_anti").select(
-        F.col("target").alias("page"), "n_sources"
+    rows = L.link_rows(_links(spark, tables_dir))
+    agg = rows.groupBy("page").agg(
+        F.max(F.col("is_record").cast("int")).alias("_named"), F.count_distinct("src").alias("n_sources")
     )
+    return agg.where(F.col("_named") == 0).select("page", "n_sources")
 
 
 def pages_without_inlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record names that appear in no list, with their out-link count."""
-    links = _links(spark, tables_dir)
-    per_name = links.groupBy("page").agg(F.sum(F.size("outlinks")).cast("bigint").alias("out_links"))
-    targets = links.select(F.explode("outlinks").alias("page"))
-    return per_name.join(targets, "page", "left_anti")
+    rows = L.link_rows(_links(spark, tables_dir))
+    agg = rows.groupBy("page").agg(
+        F.max(F.col("is_record").cast("int")).alias("_named"),
+        F.count_if(~F.col("is_record")).alias("_in"),
+        F.sum("out").alias("out_links"),
+    )
+    return agg.where((F.col("_named") == 1) & (F.col("_in") == 0)).select("page", "out_links")
 
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unordered pairs of vertices listing each other (``page_a < page_b``).
 
-    Pairs are de-duplicated before a join on the (source, target) pair, which
-    spreads evenly even when single pages are hubs."""
-    e = L.edges(_adjacency(spark, tables_dir)).distinct()
-    fwd = e.where(F.col("src") < F.col("dst")).select(F.col("src").alias("page_a"), F.col("dst").alias("page_b"))
-    back = e.where(F.col("src") > F.col("dst")).select(F.col("dst").alias("page_a"), F.col("src").alias("page_b"))
-    return fwd.join(back, ["page_a", "page_b"])
+    Each list entry becomes its unordered pair plus a direction bit; a pair is
+    reciprocal when both bits occur. One aggregation keyed by the pair, no
+    self-join, and the key spreads evenly even when single pages are hubs."""
+    links = _links(spark, tables_dir)
+    e = links.select(F.col("page").alias("src"), F.explode("outlinks").alias("dst")).where(F.col("src") != F.col("dst"))
+    pairs = e.select(
+        F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b"), (F.col("src") < F.col("dst")).alias("fwd")
+    )
+    agg = pairs.groupBy("page_a", "page_b").agg(F.max(F.col("fwd").cast("int")).alias("_f"), F.min(F.col("fwd").cast("int")).alias("_b"))
+    return agg.where((F.col("_f") == 1) & (F.col("_b") == 0)).select("page_a", "page_b")
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,31 +166,37 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inflow per vertex from uniform ranks ``1 / N``."""
+    """Inflow per vertex from uniform ranks ``1 / N``: ``(1/N)`` times the sum of
+    ``1/out(u)`` over the entries naming it. ``N`` is a scalar subquery over
+    the same adjacency, whose shuffle Spark reuses."""
     adj = _adjacency(spark, tables_dir)
-    return RK.rank_contributions(adj, RK.uniform_ranks(adj))
+    n = adj.agg(F.count(F.lit(1)).cast("double")).scalar()
+    e = adj.select((F.lit(1.0) / F.size("outlinks")).alias("share"), F.explode("outlinks").alias("page"))
+    return e.groupBy("page").agg((F.sum("share") / n).alias("inflow"))
 
 
 def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uniform rank held by vertices without out-links (``0.0`` if none)."""
+    """Uniform rank held by vertices without out-links: the dangling share of all
+    vertices (``0.0`` if none, also for an empty graph)."""
     adj = _adjacency(spark, tables_dir)
-    return RK.dangling_mass(adj, RK.uniform_ranks(adj))
+    agg = adj.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("outlinks") == 0).alias("d"))
+    return agg.select(F.when(F.col("n") > 0, F.col("d") / F.col("n")).otherwise(F.lit(0.0)).alias("mass"))
 
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks after one round from uniform ranks (teleport 0.85)."""
-    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85, 1), iterations=1)
+    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85), iterations=1)
 
 
 def pagerank_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks of every vertex after ten rounds, dangling mass spread evenly."""
-    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85, 10))
+    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85))
 
 
 def pagerank_textbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conventional PageRank: links carry 0.85, random jumps 0.15."""
     return RK.pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.15, 10), teleport=0.15
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.15), teleport=0.15
     )
 
 
@@ -196,7 +205,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of rounds run is logged and returned by
     :func:`quarry.operators.ranking.pagerank_until_converged`."""
     ranks, rounds = RK.pagerank_until_converged(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank_fixed_point", 0.85, 1e-12)
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85)
     )
     spark.sparkContext.setJobDescription(f"pagerank converged after {rounds} rounds")
     return ranks
@@ -205,7 +214,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personalized_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 100 pages by PageRank with every jump returning to ``Main_Page``."""
     ranks = RK.personalized_pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "personal", MAIN_PAGE, 0.85, 10), MAIN_PAGE
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "personal", MAIN_PAGE, 0.85), MAIN_PAGE
     )
     return top_k(ranks.where(F.col("rank") > 0), 100, [F.col("rank").desc(), F.col("page")], pos_col=None)
 
@@ -219,6 +228,6 @@ def wiki_pagerank_top100_compat(spark: SparkSession, tables_dir: str) -> DataFra
     """The ranking job as the classic code behaves (no dangling mass, vertices
     receiving nothing drop out)."""
     ranks = RK.pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank_compat", 0.85, 10), compat=True
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank_compat", 0.85), compat=True
     )
     return top_k(ranks, 100, [F.col("rank").desc(), F.col("page")], pos_col=None)

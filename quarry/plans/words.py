@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from quarry.operators import text as T
 from quarry.operators.topk import top_k
 from quarry.sources import storage
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_rows
 from quarry.sources.text import read_lines, write_tuples
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "doc_lines")
+    return spread_rows(read_table(spark, tables_dir, "doc_lines"))
 
 
 # DuckDB spelling of the single-space tokeniser.
