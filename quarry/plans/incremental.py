@@ -29,12 +29,13 @@ def _file_key(src_file: str) -> str:
 
 
 def merged_files(spark: SparkSession, state: str) -> dict[str, str]:
-    """File key → folder of the finished partial sums of that file."""
+    """File key → folder of the finished partial sums of that file (a folder
+    counts once its ``_SOURCE`` marker, written after the data, exists)."""
     done: dict[str, str] = {}
     for name in storage.list_names(spark, f"{state}/partials"):
         key = name.split("-")[0]
         path = f"{state}/partials/{name}"
-        if key not in done and storage.exists(spark, f"{path}/_SUCCESS"):
+        if key not in done and storage.exists(spark, f"{path}/_SOURCE"):
             done[key] = path
     return done
 
@@ -48,7 +49,9 @@ def merge_file(spark: SparkSession, lines: DataFrame, src_file: str, state: str,
     partial = R.station_means_with_rejects(lines, element).select(
         F.lit(src_file).alias("src_file"), "station_id", "n", "total", "n_rejected"
     )
-    partial.write.parquet(f"{state}/partials/{key}-{uuid.uuid4().hex[:8]}")
+    path = f"{state}/partials/{key}-{uuid.uuid4().hex[:8]}"
+    partial.write.parquet(path)
+    storage.write_text_file(spark, f"{path}/_SOURCE", src_file)
     return True
 
 
@@ -61,11 +64,9 @@ def current_means(spark: SparkSession, state: str) -> DataFrame:
 
 
 def merged_file_names(spark: SparkSession, state: str) -> DataFrame:
-    """``(src_file)`` of every merged file."""
-    paths = sorted(merged_files(spark, state).values())
-    if not paths:
-        return spark.createDataFrame([], "src_file string")
-    return spark.read.parquet(*paths).select("src_file").distinct()
+    """``(src_file)`` of every merged file (including files without readings)."""
+    names = [storage.read_text_file(spark, f"{p}/_SOURCE") for p in merged_files(spark, state).values()]
+    return spark.createDataFrame([(n,) for n in sorted(names)], "src_file string")
 
 
 def incremental_station_means_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,8 +36,15 @@ def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stations")
 
 
-def _strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.readings(_obs(spark, tables_dir))
+def _strict(spark: SparkSession, tables_dir: str, *carry: str) -> DataFrame:
+    """Readings by the strict rule, carrying only the raw columns ``carry``
+    (the parse is a generator, below which Catalyst does not prune columns,
+    so the scan is narrowed here)."""
+    return R.readings(_obs(spark, tables_dir).select("line", *carry))
+
+
+def _classic(spark: SparkSession, tables_dir: str, *carry: str) -> DataFrame:
+    return _obs(spark, tables_dir).select("line", *carry)
 
 
 # DuckDB reading rules, shared by the reference SQL below.
@@ -83,7 +90,7 @@ latest AS (
 
 def select_element_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, station_id, value)`` of every TMAX line with an integer value."""
-    return R.select_element(_obs(spark, tables_dir), "TMAX")
+    return R.select_element(_classic(spark, tables_dir, "line_id"), "TMAX")
 
 
 SELECT_ELEMENT_READINGS_SQL = (
@@ -94,7 +101,7 @@ SELECT line_id, station_id, value FROM classic WHERE element = 'TMAX' AND value
 
 def station_tmax_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-station job: mean TMAX per station over all lines."""
-    means = R.station_means_with_rejects(_obs(spark, tables_dir), "TMAX")
+    means = R.station_means_with_rejects(_classic(spark, tables_dir), "TMAX")
     return means.where(F.col("n") > 0).select("station_id", "n", "total", "avg_value")
 
 
@@ -107,7 +114,7 @@ FROM classic WHERE element = 'TMAX' AND value IS NOT NULL GROUP BY station_id"""
 
 def overall_tmax_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The global job: one row ``(n, total, avg_trunc, avg_value)`` over TMAX."""
-    return R.element_average(R.select_element(_obs(spark, tables_dir), "TMAX"))
+    return R.element_average(R.select_element(_classic(spark, tables_dir, "line_id"), "TMAX"))
 
 
 OVERALL_TMAX_MEAN_SQL = (
@@ -121,7 +128,7 @@ FROM classic WHERE element = 'TMAX' AND value IS NOT NULL"""
 
 def element_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, total, truncated and double mean per element spelling."""
-    return R.mean_stats(R.classic_readings(_obs(spark, tables_dir)), ["element"], trunc=True)
+    return R.mean_stats(R.classic_readings(_classic(spark, tables_dir)), ["element"], trunc=True)
 
 
 ELEMENT_AVERAGES_SQL = (
@@ -134,7 +141,7 @@ FROM classic WHERE value IS NOT NULL GROUP BY element"""
 
 def station_element_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and element: count, sum, mean, minimum and maximum."""
-    r = R.classic_readings(_obs(spark, tables_dir))
+    r = R.classic_readings(_classic(spark, tables_dir))
     agg = r.groupBy("station_id", "element").agg(
         F.count("value").alias("n"),
         F.sum(F.col("value").cast("bigint")).alias("total"),
@@ -189,7 +196,7 @@ SELECT reason, count(*) AS n, min(line_id) AS example_line_id FROM (
 
 def latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every station/date/element reading."""
-    return R.latest_readings(_strict(spark, tables_dir))
+    return R.latest_readings(_strict(spark, tables_dir, "line_id", "received_at"))
 
 
 LATEST_READINGS_SQL = (
@@ -231,7 +238,7 @@ FROM obs_lines GROUP BY line HAVING count(*) >= 2"""
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station, readings that landed more than 30 days after their date."""
-    r = _strict(spark, tables_dir)
+    r = _strict(spark, tables_dir, "received_at")
     delay = F.expr("timestampdiff(MICROSECOND, CAST(obs_date AS TIMESTAMP_NTZ), received_at)") / 86_400_000_000.0
     agg = r.select("station_id", delay.alias("delay")).groupBy("station_id").agg(
         F.count_if(F.col("delay") > 30).alias("n_late"),
@@ -252,7 +259,7 @@ GROUP BY station_id HAVING count(*) FILTER (WHERE d > 30) > 0"""
 
 def misfiled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings stored in the file of another year than their date's."""
-    r = _strict(spark, tables_dir)
+    r = _strict(spark, tables_dir, "line_id", "src_file")
     file_year = F.regexp_extract("src_file", r"([0-9]+)\.csv$", 1).try_cast("int")
     return r.where(F.year("obs_date") != file_year).select("line_id", "src_file", "obs_date", "station_id", "element")
 
@@ -424,7 +431,7 @@ ORDER BY avg_value DESC, station_id LIMIT 10"""
 
 def daily_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest TMAX minus latest TMIN on each station-day having both."""
-    r = _strict(spark, tables_dir)
+    r = _strict(spark, tables_dir, "line_id", "received_at")
     tmax = R.daily_values(r, "TMAX").withColumnRenamed("value", "tmax")
     tmin = R.daily_values(r, "TMIN").withColumnRenamed("value", "tmin")
     both = tmax.join(tmin, ["station_id", "obs_date"])
@@ -446,7 +453,7 @@ FROM tx JOIN tn ON tx.station_id = tn.station_id AND tx.obs_date = tn.obs_date""
 
 def hottest_days_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten hottest station-days of each year (latest TMAX versions)."""
-    d = R.daily_values(_strict(spark, tables_dir), "TMAX").withColumn("year", F.year("obs_date"))
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX").withColumn("year", F.year("obs_date"))
     top = top_k_per_group(d, ["year"], [F.col("value").desc(), F.col("station_id"), F.col("obs_date")], 10)
     return top.select("year", "pos", "station_id", "obs_date", "value")
 
@@ -467,7 +474,7 @@ def rolling_7day_tmax(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The window runs over the per-day series of one station (one row per day at
     most), ordered by the day number, with a range frame of six days back."""
-    d = R.daily_values(_strict(spark, tables_dir), "TMAX").withColumn("_day", F.unix_date("obs_date"))
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX").withColumn("_day", F.unix_date("obs_date"))
     w = Window.partitionBy("station_id").orderBy("_day").rangeBetween(-6, 0)
     return d.select(
         "station_id",
@@ -491,7 +498,7 @@ def heat_wave_runs(spark: SparkSession, tables_dir: str, threshold: int = 350, m
 
     Gaps-and-islands: among hot days, day number minus the day's position in
     the station's sequence is constant along a run of consecutive days."""
-    d = R.daily_values(_strict(spark, tables_dir), "TMAX").where(F.col("value") >= threshold)
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX").where(F.col("value") >= threshold)
     w = Window.partitionBy("station_id").orderBy("obs_date")
     islands = d.withColumn("_grp", F.unix_date("obs_date") - F.row_number().over(w))
     runs = islands.groupBy("station_id", "_grp").agg(
@@ -515,7 +522,7 @@ FROM g GROUP BY station_id, grp HAVING count(*) >= 3"""
 
 def monthly_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days with a value, total and wet days of PRCP per station-month."""
-    d = R.daily_values(_strict(spark, tables_dir), "PRCP")
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "PRCP")
     return d.groupBy("station_id", F.trunc("obs_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum(F.col("value").cast("bigint")).alias("total"),
@@ -535,7 +542,7 @@ FROM d GROUP BY 1, 2"""
 def tmax_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station-day's TMAX minus the station's mean for that calendar month
     over all years (a window over one station-month-of-year, ~31 rows a year)."""
-    d = R.daily_values(_strict(spark, tables_dir), "TMAX")
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX")
     w = Window.partitionBy("station_id", F.month("obs_date"))
     normal = F.avg("value").over(w)
     return d.select("station_id", "obs_date", "value", normal.alias("normal")).withColumn(
@@ -561,7 +568,7 @@ def tmax_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per group
     with a map-side partial phase; accuracy 10,000 gives a rank error of at
     most 0.01% of the group size, far inside the 1% needed here."""
-    r = R.classic_readings(_obs(spark, tables_dir), "TMAX").where("valid")
+    r = R.classic_readings(_classic(spark, tables_dir), "TMAX").where("valid")
     r = R.without_missing(r)
     agg = r.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5, 0.9], 10000).alias("_q")
