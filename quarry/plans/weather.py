@@ -574,3 +574,31 @@ def tmax_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.percentile_approx("value", [0.5, 0.9], 10000).alias("_q")
     )
     return agg.select("station_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def station_tmax_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warming trend per station: the least-squares slope of the daily TMAX
+    series (latest versions, missing values excluded) against time, in tenths
+    of a degree per decade, for stations whose days span at least three years
+    with at least 100 days with a value.
+    ``regr_slope`` is an ordinary aggregate with a map-side partial phase."""
+    d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX")
+    agg = d.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.regr_slope(F.col("value").cast("double"), F.unix_date("obs_date").cast("double")).alias("_slope"),
+    )
+    span = F.datediff("last_date", "first_date")
+    return agg.where((F.col("n_days") >= 100) & (span >= 1095)).select(
+        "station_id", "n_days", "first_date", "last_date", F.round(F.col("_slope") * 3652.5, 6).alias("slope_per_decade")
+    )
+
+
+STATION_TMAX_TREND_SQL = (
+    "WITH" + STRICT_READINGS_CTE + "," + LATEST_CTE + f""",
+d AS ({_daily_sql('TMAX')})
+SELECT station_id, count(*) AS n_days, min(obs_date) AS first_date, max(obs_date) AS last_date,
+       round(regr_slope(CAST(value AS DOUBLE), CAST(obs_date - DATE '1970-01-01' AS DOUBLE)) * 3652.5, 6) AS slope_per_decade
+FROM d GROUP BY station_id HAVING count(*) >= 100 AND max(obs_date) - min(obs_date) >= 1095"""
+)

@@ -9,6 +9,8 @@ stopped and a repeated one reuses its finished rounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from quarry.sources import storage
 from quarry.sources.tables import read_table, spread_rows, table_path
 
 MAIN_PAGE = "Main_Page"
+log = logging.getLogger(__name__)
 
 
 def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +70,13 @@ def duplicate_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.col("n_records") >= 2)
 
 
+DUPLICATE_PAGE_RECORDS_SQL = """
+SELECT page, count(*) AS n_records, count(DISTINCT html) AS n_distinct_html, list_sort(list(line_id)) AS line_ids
+FROM (SELECT line_id, split_part(line, ':', 1) AS page, substr(line, strpos(line, ':') + 1) AS html
+      FROM page_dump WHERE strpos(line, ':') > 0)
+GROUP BY page HAVING count(*) >= 2"""
+
+
 def extract_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, page, hrefs)``: raw hrefs inside the article container."""
     pages = L.filter_page_names(L.page_records(_dump(spark, tables_dir).select("line_id", "line")))
@@ -207,7 +217,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks, rounds = RK.pagerank_until_converged(
         spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85)
     )
-    spark.sparkContext.setJobDescription(f"pagerank converged after {rounds} rounds")
+    log.info("pagerank converged after %d rounds", rounds)
     return ranks
 
 
