@@ -2,10 +2,12 @@
 
 Layout of one run (all under a state folder in the shared checkpoint area):
 
-* ``prep-<id>/vertices``: ``(page, dangling)``, one row per vertex;
-* ``prep-<id>/edges``: ``(src, dst, w)`` with ``w`` the share of ``src``'s rank
-  sent to ``dst`` (list entries repeated k times give ``k / out(src)``);
-* ``round-<k>-<id>``: ``(page, rank, dangling)`` after round ``k``.
+* ``prep-<id>/vertices``: ``(vid, page, dangling)``, one row per vertex with a
+  dense 64-bit id (see :mod:`quarry.operators.vertex_ids`);
+* ``prep-<id>/edges``: ``(src, dst, w)`` over ids, with ``w`` the share of
+  ``src``'s rank sent to ``dst`` (an entry repeated k times gives
+  ``k / out(src)``);
+* ``round-<k>-<id>``: ``(vid, rank, dangling)`` after round ``k``.
 
 A folder counts only once Spark's committer has written its ``_SUCCESS`` marker,
 so a run stopped at any point restarts from the last finished round and gives
@@ -28,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.vertex_ids import index_vertices, indexed_entries
 from quarry.sources import storage
 
 TELEPORT = 0.85  # probability of a random jump in the classic job
@@ -110,21 +113,24 @@ class RankRun:
         prep = [n for n in storage.list_names(self.spark, self.state) if n.startswith("prep-")]
         ready = [f"{self.state}/{n}" for n in prep if _ok(self.spark, f"{self.state}/{n}/edges")]
         if not ready:
-            # The adjacency is materialised once, so the input is parsed once.
+            # The adjacency is materialised once, so the input is parsed once;
+            # ids are written once, so every round and every resume uses the same.
             path = f"{self.state}/prep-{uuid.uuid4().hex[:12]}"
             adjacency.write.parquet(f"{path}/adjacency")
             adj = self.spark.read.parquet(f"{path}/adjacency")
-            vertices(adj).write.parquet(f"{path}/vertices")
-            weighted_edges(adj).write.parquet(f"{path}/edges")
+            index_vertices(adj).write.parquet(f"{path}/vertices")
+            ids = self.spark.read.parquet(f"{path}/vertices")
+            entries = indexed_entries(adj, ids)
+            entries.select("src", "dst", (F.col("k") / F.col("out")).alias("w")).write.parquet(f"{path}/edges")
             ready = [path]
         self.prep = sorted(ready)[0]
-        # Edges laid out by source and vertices by page, once per run, and kept
+        stored = self.spark.read.parquet(f"{self.prep}/vertices")
+        self.names = stored.select("vid", "page")
+        # Edges laid out by source and vertices by id, once per run, and kept
         # (recomputable from storage if an executor is lost): per round only
         # the rank table and the summed inflow move.
         self.vertices = (
-            self.spark.read.parquet(f"{self.prep}/vertices")
-            .repartition(self.parts, "page")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            stored.select("vid", "dangling").repartition(self.parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.edges = (
             self.spark.read.parquet(f"{self.prep}/edges")
@@ -132,38 +138,45 @@ class RankRun:
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         self.n = self.vertices.count()
+        self.source = None
+        if self.rule.mode == "personal":
+            hit = self.names.where(F.col("page") == F.lit(self.rule.source)).select("vid").collect()
+            self.source = hit[0][0] if hit else -1
+
+    def _named(self, ranks: DataFrame) -> DataFrame:
+        return ranks.join(self.names, "vid").select("page", "rank")
 
     # -- rounds --------------------------------------------------------------
     def _initial(self) -> DataFrame:
         if self.rule.mode == "personal":
-            start = F.when(F.col("page") == F.lit(self.rule.source), 1.0).otherwise(0.0)
+            start = F.when(F.col("vid") == F.lit(self.source), 1.0).otherwise(0.0)
         else:
             start = F.lit(1.0 / self.n)
-        return self.vertices.select("page", start.alias("rank"), "dangling")
+        return self.vertices.select("vid", start.alias("rank"), "dangling")
 
     def _step(self, ranks: DataFrame) -> DataFrame:
         a = self.rule.teleport
-        r = ranks.select(F.col("page").alias("src"), "rank")
+        r = ranks.select(F.col("vid").alias("src"), "rank")
         inflow = (
             self.edges.join(r, "src")
-            .groupBy(F.col("dst").alias("page"))
+            .groupBy(F.col("dst").alias("vid"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         if self.rule.mode == "compat":
-            return inflow.join(self.vertices, "page").select(
-                "page", (F.lit(a / self.n) + F.lit(1 - a) * F.col("inflow")).alias("rank"), "dangling"
+            return inflow.join(self.vertices, "vid").select(
+                "vid", (F.lit(a / self.n) + F.lit(1 - a) * F.col("inflow")).alias("rank"), "dangling"
             )
         # Dangling mass as a scalar subquery of this round's plan (no driver trip).
         mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         received = F.coalesce(F.col("inflow"), F.lit(0.0))
         if self.rule.mode == "personal":
-            at_source = F.col("page") == F.lit(self.rule.source)
+            at_source = F.col("vid") == F.lit(self.source)
             jump: Column = F.when(at_source, F.lit(a)).otherwise(F.lit(0.0))
             spread: Column = F.when(at_source, mass).otherwise(F.lit(0.0))
         else:
             jump, spread = F.lit(a / self.n), mass / F.lit(float(self.n))
-        return self.vertices.join(inflow, "page", "left").select(
-            "page", (jump + F.lit(1 - a) * (received + spread)).alias("rank"), "dangling"
+        return self.vertices.join(inflow, "vid", "left").select(
+            "vid", (jump + F.lit(1 - a) * (received + spread)).alias("rank"), "dangling"
         )
 
     def _write_round(self, k: int, df: DataFrame) -> str:
@@ -180,12 +193,12 @@ class RankRun:
         round counts share their work, and a stopped run continues from its
         last finished round."""
         if self.n == 0:
-            return self.vertices.select("page", F.lit(0.0).alias("rank")), 0
+            return self.names.select("page", F.lit(0.0).alias("rank")), 0
         done = self._finished("round-")
         limit = iterations if iterations is not None else max_rounds
         if tolerance is None:
             if limit in done:
-                return self.spark.read.parquet(done[limit]).select("page", "rank"), limit
+                return self._named(self.spark.read.parquet(done[limit])), limit
             k = max([r for r in done if r < limit], default=0)
         else:
             k = 0
@@ -198,17 +211,17 @@ class RankRun:
             nxt = self.spark.read.parquet(path)
             k += 1
             if tolerance is not None and self._change(path, current, nxt) < tolerance:
-                return nxt.select("page", "rank"), k
+                return self._named(nxt), k
             current = nxt
-        return current.select("page", "rank"), k
+        return self._named(current), k
 
     def _change(self, path: str, old: DataFrame, new: DataFrame) -> float:
         """Summed absolute change of a round, remembered next to the round."""
         marker = f"{path}/_CHANGE"
         if storage.exists(self.spark, marker):
             return float(storage.read_text_file(self.spark, marker))
-        o = old.select("page", F.col("rank").alias("_old"))
-        d = new.join(o, "page", "full").agg(
+        o = old.select("vid", F.col("rank").alias("_old"))
+        d = new.join(o, "vid", "full").agg(
             F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))))
         )
         change = float(d.collect()[0][0] or 0.0)

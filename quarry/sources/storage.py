@@ -93,10 +93,16 @@ def state_root(spark: SparkSession) -> str:
     )
 
 
+# Version of the layout of stored state; part of every state key, so that a
+# changed layout never reads folders written by an older one.
+STATE_FORMAT = "2"
+
+
 def state_dir(spark: SparkSession, job: str, *keys: str) -> str:
-    """A stable folder for one job's resumable state, keyed by its inputs and
-    parameters, so that a restarted job finds the rounds it already finished."""
-    key = hashlib.sha1("\x1f".join(keys).encode()).hexdigest()[:16]
+    """A stable folder for one job's resumable state, keyed by the state format,
+    its inputs and parameters, so that a restarted job finds the rounds it
+    already finished."""
+    key = hashlib.sha1("\x1f".join((STATE_FORMAT, *keys)).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/quarry-state/{job}/{key}"
 
 
