@@ -64,6 +64,27 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> di
     return {"output": output_path}
 
 
+def write_keyed_sample(kept, output_path: str) -> None:
+    """Write sampled ``(key, payload)`` rows as ``(key,,payload)`` text lines (the
+    payload keeps its leading comma, as the classic output shows) into a new
+    folder."""
+    write_lines(kept.select(tuple_text(F.col("key"), F.concat(F.lit(","), F.col("payload"))).alias("line")), output_path)
+
+
+def seeded_sample_job(
+    spark: SparkSession, tables_dir: str, output_path: str, fraction: float = 0.03, seed: int = 42
+) -> dict:
+    """The reproducible sampler over the ``obs_lines`` table: keep a keyed line
+    with a payload when the hash of ``seed`` and its ``line_id`` falls below the
+    fraction, and write ``(key,,payload)`` text to a new folder."""
+    from quarry.sources.tables import read_table
+
+    keyed = split_keyed(read_table(spark, tables_dir, "obs_lines").select("line_id", "line"), ",")
+    qualifying = keyed.where(F.col("has_sep") & (F.length("payload") > 0))
+    write_keyed_sample(S.hash_sample(qualifying, fraction, seed, "line_id"), output_path)
+    return {"rejected": keyed.where(~F.col("has_sep")).count()}
+
+
 def sampler_job(
     spark: SparkSession, input_path: str, output_path: str, fraction: float = 0.03, seed: int | None = None
 ) -> dict:
@@ -75,8 +96,7 @@ def sampler_job(
     try:
         rejected = keyed.where(~F.col("has_sep")).count()
         qualifying = keyed.where(F.col("has_sep") & (F.length("payload") > 0))
-        kept = S.bernoulli_sample(qualifying, fraction, seed)
-        write_lines(kept.select(tuple_text(F.col("key"), F.concat(F.lit(","), F.col("payload"))).alias("line")), output_path)
+        write_keyed_sample(S.bernoulli_sample(qualifying, fraction, seed), output_path)
     finally:
         keyed.unpersist()
     return {"rejected": rejected}
@@ -124,6 +144,11 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("output")
     s.add_argument("--fraction", type=float, default=0.03)
     s.add_argument("--seed", type=int)
+    s = sub.add_parser("sample-seeded")
+    s.add_argument("tables_dir")
+    s.add_argument("output")
+    s.add_argument("--fraction", type=float, default=0.03)
+    s.add_argument("--seed", type=int, default=42)
     s = sub.add_parser("wiki-rank")
     s.add_argument("input")
     s.add_argument("output")
@@ -141,6 +166,8 @@ def main(argv: list[str] | None = None) -> None:
         report = overall_mean_job(spark, a.input)
     elif a.job == "sample":
         report = sampler_job(spark, a.input, a.output, a.fraction, a.seed)
+    elif a.job == "sample-seeded":
+        report = seeded_sample_job(spark, a.tables_dir, a.output, a.fraction, a.seed)
     else:
         report = wiki_rank_job(spark, a.input, a.output, a.top, a.iterations, a.teleport, a.compat)
     print(json.dumps(report, default=str))

@@ -60,6 +60,15 @@ def test_word_count_and_sampler_jobs(spark, data_dir, scratch):
     assert sorted(_read_folder(f"{scratch}/sample")) == ["(,,x)", "(k1,,a,b)"] and report["rejected"] == 1
 
 
+def test_seeded_sample_job(spark, data_dir, scratch):
+    from quarry.plans import samples
+
+    tables = f"{data_dir}/sf0.001"
+    jobs.seeded_sample_job(spark, tables, f"{scratch}/out")
+    want = sorted(f"({r.key},,{r.payload})" for r in samples.sample_records_seeded(spark, tables).collect())
+    assert sorted(_read_folder(f"{scratch}/out")) == want
+
+
 def test_wiki_rank_job(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     dump = spark.read.parquet(f"{tables}/page_dump.parquet")
