@@ -20,14 +20,17 @@ from quarry.operators import readings as R
 from quarry.sources.tables import read_table
 
 UNKNOWN_ELEVATION = -999.9  # sentinel for an unknown elevation in the station list
+PLAUSIBLE_TMAX = 700  # tenths of a degree: no daily maximum on Earth lies outside +-70.0 degrees
 FEATURES = ["latitude", "longitude", "elevation", "day_of_year"]
 
 
 def station_day_features(readings_df: DataFrame, stations: DataFrame) -> DataFrame:
     """``(station_id, obs_date, value, latitude, longitude, elevation,
     day_of_year)``. Unknown elevations become -1000 (a value trees can split
-    on apart from real heights); readings of unlisted stations are left out."""
-    daily = R.daily_values(readings_df, "TMAX")
+    on apart from real heights); readings of unlisted stations and physically
+    impossible values (beyond +-70.0 degrees, corrupt readings) are left out of
+    the training and scoring data."""
+    daily = R.daily_values(readings_df, "TMAX").where(F.abs("value") <= PLAUSIBLE_TMAX)
     elev = F.when(F.col("elevation").isNull() | (F.col("elevation") == UNKNOWN_ELEVATION), F.lit(-1000.0)).otherwise(
         F.col("elevation")
     )
@@ -40,12 +43,18 @@ def held_out(obs_date_col: str = "obs_date", buckets: int = 5) -> F.Column:
     return F.pmod(F.xxhash64(F.col(obs_date_col)), F.lit(buckets)) == 0
 
 
-def train_and_score(data: DataFrame, max_depth: int = 8, max_bins: int = 64, seed: int = 7) -> DataFrame:
-    """Fit on the training days, score the held-out days; one metrics row."""
+def train_and_score(
+    data: DataFrame, max_depth: int = 8, max_bins: int = 64, min_rows_per_leaf: int = 20, seed: int = 7
+) -> DataFrame:
+    """Fit on the training days, score the held-out days; one metrics row.
+    Leaves hold at least ``min_rows_per_leaf`` training days, so one odd
+    reading cannot become a leaf of its own."""
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data)
     vec = vec.withColumn("label", F.col("value").cast("double"))
     train, test = vec.where(~held_out()), vec.where(held_out())
-    model = DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=seed).fit(train)
+    model = DecisionTreeRegressor(
+        maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows_per_leaf, seed=seed
+    ).fit(train)
     scored = model.transform(test)
     ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
     spark = data.sparkSession

@@ -25,6 +25,14 @@ def test_resolve_links(spark, case):
     assert got == {lid: outs for lid, _, outs in recs}
 
 
+def test_extract_anchors(spark, case):
+    folder, recs, _ = case
+    lines = dict(duckdb.sql(f"SELECT line_id, line FROM '{folder}/page_dump.parquet'").fetchall())
+    want = {lid: brute.anchor_hrefs(lines[lid].split(":", 1)[1]) for lid, _, _ in recs}
+    got = {r.line_id: list(r.hrefs) for r in wiki.extract_anchors(spark, folder).collect()}
+    assert got == want
+
+
 def test_adjacency_and_stats(spark, case):
     folder, _, adj = case
     got = {r.page: sorted(r.outlinks) for r in wiki.build_adjacency(spark, folder).collect()}
