@@ -62,11 +62,16 @@ def ingest_page_records(spark: SparkSession, dump: DataFrame, table_path: str, q
 
 def ingest_observations_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest ``<tables_dir>/obs_lines.parquet`` into tables under the session's
-    state folder and return the accepted readings."""
+    state folder and return the accepted readings. A finished earlier run over
+    the same input is reused; an interrupted one is left aside and redone."""
     from quarry.sources.tables import read_table, table_path
 
     src = table_path(tables_dir, "obs_lines")
     out = storage.state_dir(spark, "ingest_observations", storage.fingerprint(spark, src))
+    done = storage.finished_attempt(spark, out, ("readings", "quarantine"))
+    if done:
+        return spark.read.parquet(f"{done}/readings").select(*READING_COLUMNS)
+    run = storage.new_attempt(out)
     return ingest_observations(
-        spark, read_table(spark, tables_dir, "obs_lines"), f"{out}/readings", f"{out}/quarantine", f"{out}/staging"
+        spark, read_table(spark, tables_dir, "obs_lines"), f"{run}/readings", f"{run}/quarantine", f"{run}/staging"
     )

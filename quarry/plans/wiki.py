@@ -95,7 +95,11 @@ def ingest_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.plans.ingest import ingest_page_records
 
     out = _state(spark, tables_dir, "ingest_page_dump")
-    return ingest_page_records(spark, _dump(spark, tables_dir), f"{out}/pages", f"{out}/quarantine")
+    done = storage.finished_attempt(spark, out, ("pages", "quarantine"))
+    if done:
+        return spark.read.parquet(f"{done}/pages")
+    run = storage.new_attempt(out)
+    return ingest_page_records(spark, _dump(spark, tables_dir), f"{run}/pages", f"{run}/quarantine")
 
 
 # --------------------------------------------------------------------------

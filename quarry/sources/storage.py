@@ -121,3 +121,21 @@ def write_once(spark: SparkSession, path: str, write) -> bool:
         raise IncompleteOutputError(f"{path} exists without a finished output; remove it or choose a new folder")
     write(path)
     return True
+
+
+def finished_attempt(spark: SparkSession, folder: str, outputs: tuple[str, ...]) -> str | None:
+    """The first ``attempt-*`` subfolder of ``folder`` in which every name in
+    ``outputs`` holds a finished output, or None. Interrupted attempts are
+    skipped, never removed."""
+    for name in list_names(spark, folder):
+        path = f"{folder}/{name}"
+        if name.startswith("attempt-") and all(exists(spark, f"{path}/{o}/_SUCCESS") for o in outputs):
+            return path
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh attempt subfolder name under ``folder``."""
+    import uuid
+
+    return f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
