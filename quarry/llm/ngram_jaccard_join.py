@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import bit_filter
 from quarry.llm.shingles import mix, shingle_sets
 from quarry.operators.reachable import smallest_reachable
 from quarry.sources.tables import read_table
@@ -141,18 +142,6 @@ def _needed(a: str, b: str, percent: int) -> str:
     return f"({percent}D * ({a} + {b}) / {100 + percent})"
 
 
-def _bit_filter(keys: DataFrame) -> np.ndarray:
-    """A table of 2**22 bits, whatever the number of keys, with those of all 32-bit ``keys`` set."""
-    cell = f"shiftright(text_key, {32 - FILTER_BITS})"
-    words = keys.groupBy(F.expr(f"shiftright({cell}, 6)").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({cell} & 63 as int))")).alias("bits")
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    for word, bits in words.collect():
-        table[word] = bits
-    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
-
-
 def _whole_sets(size: int, wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -177,7 +166,7 @@ def _verified(texts: DataFrame, described: DataFrame, pairs: DataFrame, size: in
     """Those of the pairs ``(a, b)`` of set ids whose sets reach the threshold, compared in full."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     one_text = described.join(members, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    wanted = _bit_filter(one_text)
+    wanted = bit_filter(one_text.select(F.shiftright("text_key", 32 - FILTER_BITS)), FILTER_BITS)
     whole = (
         texts.select("text")
         .mapInArrow(_whole_sets(size, wanted), "set_id long, shingles array<long>")
