@@ -8,8 +8,8 @@ still reach the threshold.
 2. A frequency table of fixed size orders all shingles from rare to common. Two sets that reach the threshold
    share one of the rarest quarter of their shingles, so only those are shuffled, and shingles of a single set
    drop out there.
-3. For each shared shingle, all its sets are compared with one centre, the set that ranks the shingle earliest.
-   The links found this way make the groups.
+3. Each shared shingle has a centre, the set that ranks it earliest. Every set is compared with the centre that it
+   shares most of its shingles with, and the links found this way make the groups.
 4. The matrix of shingles and groups bounds the overlap of each set with every other group it touches. Groups that
    pass are opened, and their members are compared exactly.
 
@@ -260,15 +260,16 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .mapInArrow(_shared_tokens, "token long, set_id long, place long, centre long, centre_place long")
         .checkpoint()
     )
-    needed = _needed(_size_of("place"), _size_of("centre_place"), percent)
+    links_of = shared.where("set_id != centre").groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr(_size_of("place"))).alias("size"))
     to_centres = (
-        shared.where("set_id != centre")
-        .where(f"least({_reach_of('place')}, {_reach_of('centre_place')}) >= {needed}")
+        links_of.where("n > 0.02 * size")
+        .groupBy("set_id")
+        .agg(F.max(F.struct("n", "centre"))["centre"].alias("centre"))
         .select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
-        .distinct()
+        .checkpoint()
     )
     links = _verified(texts, described, to_centres, size, percent)
-    links = links.unionByName(_verified(texts, described, _across_groups(shared, links, percent), size, percent))
+    links = links.unionByName(_verified(texts, described, _across_groups(shared, links, percent).checkpoint(), size, percent))
     groups = smallest_reachable(links).withColumnsRenamed({"vertex": "set_id", "smallest": "group"})
     sets = described.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id")).join(groups, "set_id", "left")
     sets = sets.withColumn("group", F.coalesce("group", "set_id"))
