@@ -30,8 +30,8 @@ TAG_PATTERN = r"""(?i)<(?:/?div|a)(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # capture its quoted value, quotes included. The walk is possessive: attributes
 # are consumed whole, so a name inside another attribute's value never counts.
 _ATTR_TEMPLATE = (
-    r"""^<[A-Za-z]++(?:\s++(?!{name}\s*=)[^\s=/>"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+"""
-    r"""\s++{name}\s*+=\s*+("[^"]*+"|'[^']*+')"""
+    r"""^<[A-Za-z]++(?:(?:\s++|(?<=["']))(?!{name}\s*=)[^\s=/>"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]++))?+)*+"""
+    r"""(?:\s++|(?<=["'])){name}\s*+=\s*+("[^"]*+"|'[^']*+')"""
 )
 
 
@@ -86,7 +86,7 @@ def anchor_hrefs(html: Column, container_id: str = CONTAINER_ID) -> Column:
 
 # Relative wiki links: start with '.', end in '.html'; the target is the last
 # path segment without '~'.
-WIKI_LINK_PATTERN = r"^\..*/([^~]+)\.html\z"
+WIKI_LINK_PATTERN = r"^\..*/([^~]+)\.html$"
 
 
 def link_targets(hrefs: Column, page: Column, pattern: str = WIKI_LINK_PATTERN) -> Column:

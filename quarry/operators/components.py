@@ -1,80 +1,20 @@
-"""Weakly connected components by minimum-label propagation with label jumping.
-
-Every vertex starts with its own name as label. Each round, a vertex takes the
-smallest label among itself, its neighbours (links in either direction) and the
-label its current label carries (pointer jumping, which shortens long chains).
-Labels only decrease and always name a vertex of the same component, so the
-fixed point labels every vertex with the smallest name in its component.
-
-Messages are grouped by receiving vertex with ``min``, whose map-side partial
-aggregation collapses the messages to a hub to one row per task. Each round is
-written to the state folder, cutting lineage and allowing a resume.
-"""
+"""Weakly connected components of the link graph, by page name."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.vertex_ids import index_vertices, indexed_entries
-from quarry.sources import storage
-
+from quarry.operators.reachable import smallest_reachable
 
-def undirected_edges(entries: DataFrame) -> DataFrame:
-    """``(a, b)`` both ways for every list entry over vertex ids, distinct, no loops."""
-    e = entries.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
-
-def _finished(spark: SparkSession, state: str, prefix: str) -> list[str]:
-    return sorted(
-        n for n in storage.list_names(spark, state) if n.startswith(prefix) and storage.exists(spark, f"{state}/{n}/_SUCCESS")
-    )
-
-
-def connected_components(spark: SparkSession, adjacency: DataFrame, state: str) -> DataFrame:
+def connected_components(adjacency: DataFrame) -> DataFrame:
     """``(page, component, size)``: the smallest page name of each vertex's weakly
-    connected component and the component's vertex count. Runs to the fixed
-    point (no round limit). Labels are dense vertex ids ordered like the names,
-    so every round shuffles and aggregates 64-bit keys."""
-    state = state.rstrip("/")
-    if not _finished(spark, state, "edges-"):
-        tag = uuid.uuid4().hex[:8]
-        adjacency.write.parquet(f"{state}/adjacency-{tag}")
-        adj = spark.read.parquet(f"{state}/adjacency-{tag}")
-        index_vertices(adj).write.parquet(f"{state}/vertices-{tag}")
-        ids = spark.read.parquet(f"{state}/vertices-{tag}")
-        ids.select("vid", F.col("vid").alias("label")).write.parquet(f"{state}/labels-00000-{tag}")
-        undirected_edges(indexed_entries(adj, ids)).write.parquet(f"{state}/edges-{tag}")
-    tag = _finished(spark, state, "edges-")[0].split("-", 1)[1]
-    names = spark.read.parquet(f"{state}/vertices-{tag}").select("vid", "page")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = spark.read.parquet(f"{state}/edges-{tag}").repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
-
-    done = sorted((int(n.split("-")[1]), n) for n in _finished(spark, state, "labels-"))
-    k, name = done[-1]
-    labels = spark.read.parquet(f"{state}/{name}")
-    while True:
-        via_edges = edges.join(labels.select(F.col("vid").alias("a"), "label"), "a").select(
-            F.col("b").alias("vid"), "label"
-        )
-        jumped = labels.select(F.col("label").alias("vid"), F.col("vid").alias("_v")).join(
-            labels.select("vid", F.col("label").alias("_l2")), "vid"
-        ).select(F.col("_v").alias("vid"), F.col("_l2").alias("label"))
-        proposed = labels.unionByName(via_edges).unionByName(jumped).groupBy("vid").agg(F.min("label").alias("label"))
-        path = f"{state}/labels-{k + 1:05d}-{uuid.uuid4().hex[:8]}"
-        proposed.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "vid").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels, k = new, k + 1
-        if changed == 0:
-            break
-    edges.unpersist()
-    # Per component: its size and the name of its smallest vertex, then one join
-    # back to the vertices (adaptive execution splits a giant component's key).
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    comp = sizes.join(names.select(F.col("vid").alias("label"), F.col("page").alias("component")), "label")
-    return labels.join(names, "vid").join(comp, "label").select("page", "component", "size")
+    connected component and the component's vertex count. A vertex without links
+    to others is a component of its own."""
+    adjacency = adjacency.select("page", "outlinks").checkpoint()
+    entries = adjacency.select("page", F.explode("outlinks").alias("target")).where("page != target")
+    groups = smallest_reachable(entries).withColumnsRenamed({"vertex": "page", "smallest": "component"})
+    labels = adjacency.select("page").join(groups, "page", "left").withColumn("component", F.coalesce("component", "page")).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("page", "component", "size")

@@ -20,17 +20,14 @@ from quarry.operators import readings as R
 from quarry.sources.tables import read_table
 
 UNKNOWN_ELEVATION = -999.9  # sentinel for an unknown elevation in the station list
-PLAUSIBLE_TMAX = 700  # tenths of a degree: no daily maximum on Earth lies outside +-70.0 degrees
 FEATURES = ["latitude", "longitude", "elevation", "day_of_year"]
 
 
 def station_day_features(readings_df: DataFrame, stations: DataFrame) -> DataFrame:
     """``(station_id, obs_date, value, latitude, longitude, elevation,
     day_of_year)``. Unknown elevations become -1000 (a value trees can split
-    on apart from real heights); readings of unlisted stations and physically
-    impossible values (beyond +-70.0 degrees, corrupt readings) are left out of
-    the training and scoring data."""
-    daily = R.daily_values(readings_df, "TMAX").where(F.abs("value") <= PLAUSIBLE_TMAX)
+    on apart from real heights); readings of unlisted stations are left out."""
+    daily = R.daily_values(readings_df, "TMAX")
     elev = F.when(F.col("elevation").isNull() | (F.col("elevation") == UNKNOWN_ELEVATION), F.lit(-1000.0)).otherwise(
         F.col("elevation")
     )
@@ -44,27 +41,39 @@ def held_out(obs_date_col: str = "obs_date", buckets: int = 5) -> F.Column:
 
 
 def train_and_score(
-    data: DataFrame, max_depth: int = 8, max_bins: int = 64, min_rows_per_leaf: int = 20, seed: int = 7
+    data: DataFrame,
+    max_depth: int = 8,
+    max_bins: int = 64,
+    min_rows_per_leaf: int = 20,
+    seed: int = 7,
+    plausible_value: int = 700,
 ) -> DataFrame:
-    """Fit on the training days, score the held-out days; one metrics row.
+    """Fit on the training days, score all held-out days; one metrics row.
+    Training leaves out corrupt labels beyond ``plausible_value`` tenths of a
+    degree (no daily maximum on Earth lies outside +-70.0 degrees) and reports
+    their number as ``n_left_out``.
     Leaves hold at least ``min_rows_per_leaf`` training days, so one odd
     reading cannot become a leaf of its own."""
     vec = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(data)
     vec = vec.withColumn("label", F.col("value").cast("double"))
-    train, test = vec.where(~held_out()), vec.where(held_out())
+    vec = vec.select("features", "label", held_out().alias("test")).checkpoint()  # parsed once for all passes below
+    plausible = F.abs("label") <= plausible_value
+    train, test = vec.where(~F.col("test") & plausible), vec.where("test")
     model = DecisionTreeRegressor(
         maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows_per_leaf, seed=seed
     ).fit(train)
     scored = model.transform(test)
     ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
     spark = data.sparkSession
-    n_train, n_test = train.count(), scored.count()
+    n_train, n_left_out, n_test = vec.agg(
+        F.count_if(~F.col("test") & plausible), F.count_if(~F.col("test") & ~plausible), F.count_if("test")
+    ).first()
     metrics = {
         m: (ev.setMetricName(m).evaluate(scored) if n_test else None) for m in ("rmse", "mae", "r2")
     }
-    row = (n_train, n_test, metrics["rmse"], metrics["mae"], metrics["r2"], model.depth, model.numNodes)
+    row = (n_train, n_test, metrics["rmse"], metrics["mae"], metrics["r2"], model.depth, model.numNodes, n_left_out)
     return spark.createDataFrame(
-        [row], "n_train bigint, n_test bigint, rmse double, mae double, r2 double, depth int, n_nodes int"
+        [row], "n_train bigint, n_test bigint, rmse double, mae double, r2 double, depth int, n_nodes int, n_left_out bigint"
     )
 
 

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import readings as R
 from quarry.operators.topk import top_k_per_group
-from quarry.sources.tables import read_table, spread_rows
+from quarry.sources.tables import read_table
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_rows(read_table(spark, tables_dir, "obs_lines"))
+    return read_table(spark, tables_dir, "obs_lines")
 
 
 def _stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -579,8 +579,7 @@ def tmax_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_tmax_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warming trend per station: the least-squares slope of the daily TMAX
     series (latest versions, missing values excluded) against time, in tenths
-    of a degree per decade, for stations whose days span at least three years
-    with at least 100 days with a value.
+    of a degree per decade, for stations whose days span at least three years.
     ``regr_slope`` is an ordinary aggregate with a map-side partial phase."""
     d = R.daily_values(_strict(spark, tables_dir, "line_id", "received_at"), "TMAX")
     agg = d.groupBy("station_id").agg(
@@ -590,7 +589,7 @@ def station_tmax_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.regr_slope(F.col("value").cast("double"), F.unix_date("obs_date").cast("double")).alias("_slope"),
     )
     span = F.datediff("last_date", "first_date")
-    return agg.where((F.col("n_days") >= 100) & (span >= 1095)).select(
+    return agg.where(span >= 1095).select(
         "station_id", "n_days", "first_date", "last_date", F.round(F.col("_slope") * 3652.5, 6).alias("slope_per_decade")
     )
 
@@ -600,5 +599,5 @@ STATION_TMAX_TREND_SQL = (
 d AS ({_daily_sql('TMAX')})
 SELECT station_id, count(*) AS n_days, min(obs_date) AS first_date, max(obs_date) AS last_date,
        round(regr_slope(CAST(value AS DOUBLE), CAST(obs_date - DATE '1970-01-01' AS DOUBLE)) * 3652.5, 6) AS slope_per_decade
-FROM d GROUP BY station_id HAVING count(*) >= 100 AND max(obs_date) - min(obs_date) >= 1095"""
+FROM d GROUP BY station_id HAVING max(obs_date) - min(obs_date) >= 1095"""
 )

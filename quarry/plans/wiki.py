@@ -19,14 +19,14 @@ from quarry.operators import links as L
 from quarry.operators import ranking as RK
 from quarry.operators.topk import top_k
 from quarry.sources import storage
-from quarry.sources.tables import read_table, spread_rows, table_path
+from quarry.sources.tables import read_table, table_path
 
 MAIN_PAGE = "Main_Page"
 log = logging.getLogger(__name__)
 
 
 def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_rows(read_table(spark, tables_dir, "page_dump"))
+    return read_table(spark, tables_dir, "page_dump")
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, component, size)`` for weakly connected components."""
-    return C.connected_components(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "components"))
+    return C.connected_components(_adjacency(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------

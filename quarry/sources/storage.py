@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import cache
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
@@ -64,15 +66,18 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Content identity of an input file or folder: names, sizes and modification
-    times of its files. Used to key resumable state to one version of an input."""
+    """Content identity of the input files, folders or glob in ``path``: names,
+    sizes and modification times of all files. Used to key resumable state to one
+    version of an input. Raises ``FileNotFoundError`` when nothing matches."""
     p, fs = _path(spark, path)
     items = []
-    if fs.exists(p):
-        it = fs.listFiles(p, True)
+    for found in fs.globStatus(p) or []:
+        it = fs.listFiles(found.getPath(), True)
         while it.hasNext():
             s = it.next()
             items.append((str(s.getPath()), int(s.getLen()), int(s.getModificationTime())))
+    if not items:
+        raise FileNotFoundError(path)
     return hashlib.sha1(json.dumps(sorted(items)).encode()).hexdigest()[:16]
 
 
@@ -93,16 +98,25 @@ def state_root(spark: SparkSession) -> str:
     )
 
 
-# Version of the layout of stored state; part of every state key, so that a
-# changed layout never reads folders written by an older one.
-STATE_FORMAT = "2"
+@cache
+def code_identity() -> str:
+    """Digest of this package's source, part of every state key: results stored by
+    other code are never read."""
+    digest, folders = hashlib.sha1(), [resources.files("quarry")]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.read_bytes())
+    return digest.hexdigest()
 
 
 def state_dir(spark: SparkSession, job: str, *keys: str) -> str:
-    """A stable folder for one job's resumable state, keyed by the state format,
+    """A stable folder for one job's resumable state, keyed by the code,
     its inputs and parameters, so that a restarted job finds the rounds it
     already finished."""
-    key = hashlib.sha1("\x1f".join((STATE_FORMAT, *keys)).encode()).hexdigest()[:16]
+    key = hashlib.sha1("\x1f".join((code_identity(), *keys)).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/quarry-state/{job}/{key}"
 
 

@@ -13,15 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table. Column pruning and filters reach the parquet scan
     because callers only ever project and filter declaratively afterwards."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when it arrives
-    in fewer partitions (a small input stored as one large row group), so that
-    CPU-heavy row-wise work such as HTML parsing uses every core. Inputs that
-    already have at least that many partitions (any large input) are returned
-    unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -177,7 +177,9 @@ def _punct(ch: str) -> bool:
 
 def normalized_words(line: str) -> list[str]:
     words = []
-    for piece in unicodedata.normalize("NFC", line).lower().split():
+    spaces = {c for c in map(chr, range(0x3001)) if c.isspace()} - set("\x1c\x1d\x1e\x1f")
+    spaced = "".join(" " if c in spaces else c for c in unicodedata.normalize("NFC", line).lower())
+    for piece in filter(None, spaced.split(" ")):
         w = piece
         while w and _punct(w[0]):
             w = w[1:]

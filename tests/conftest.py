@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("obs_lines", "stations", "page_dump", "doc_lines")
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -32,11 +29,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))  # nothing stored by earlier runs is read
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
     session.stop()
 
@@ -45,23 +41,3 @@ def spark():
 def scratch() -> str:
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(records) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))

@@ -8,7 +8,7 @@ import glob
 import pytest
 from pyspark.errors import AnalysisException
 
-from conftest import rows_of
+from comparing import rows_of
 from quarry.plans import incremental, ingest, jobs, weather
 from quarry.sources.text import read_lines, write_lines
 

@@ -18,7 +18,7 @@ def test_tree_beats_the_mean_on_held_out_days(spark, data_dir):
     test = data.where(model.held_out())
     mean = train.groupBy().avg("value").first()[0]
     baseline = (test.selectExpr(f"avg(pow(value - {mean}, 2))").first()[0]) ** 0.5
-    assert metrics.n_train == train.count() and metrics.n_test == test.count() > 0
+    assert metrics.n_train + metrics.n_left_out == train.count() and metrics.n_test == test.count() > 0
     assert metrics.rmse < baseline and metrics.r2 > 0
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of
+from comparing import duck, rows_of
 from quarry.plans import samples, weather, wiki, words
 
 MODULES = (weather, words, samples, wiki)
