@@ -66,14 +66,14 @@ def without_repeated_runs(docs: DataFrame, min_chars: int = 20, id_column: str =
     See :func:`repeated_line_runs` for what counts. A null text stays null and has no lines; an empty text is one empty
     line. Columns of ``docs`` named like the two new ones are replaced.
     """
-    removed = repeated_line_runs(docs, min_chars, id_column, text_column).select(F.struct("id", "text_key").alias("_of"), "removed")
+    removed = repeated_line_runs(docs, min_chars, id_column, text_column).select(F.struct("id", "text_key").alias("_of"), F.col("removed").alias("_removed"))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.struct(F.col(id_column), F.xxhash64(text_column)).alias("_key"))
     joined = rows.join(removed, F.col("_key").eqNullSafe(F.col("_of")), "left")
-    return joined.select("_row.*", "removed").select(
+    return joined.select("_row.*", "_removed").select(
         *(F.col(c) for c in docs.columns if c not in (text_column, "n_lines", "n_removed")),
-        F.when(F.col("removed").isNull(), F.col(text_column)).otherwise(_kept_lines(F.split(text_column, "\n"), F.col("removed"))).alias(text_column),
+        F.when(F.col("_removed").isNull(), F.col(text_column)).otherwise(_kept_lines(F.split(text_column, "\n"), F.col("_removed"))).alias(text_column),
         F.when(F.col(text_column).isNull(), 0).otherwise(F.size(F.split(text_column, "\n"))).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
 

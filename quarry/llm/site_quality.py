@@ -20,7 +20,9 @@ from quarry.sources.tables import read_table
 
 #: Labelled documents that the classifier is fitted on, at most. They are picked by a hash of their ids.
 SAMPLE = 8000
-WORD_BITS, MIN_DOCUMENTS = 18, 20
+WORD_BITS, MIN_DOCUMENTS = 18, 10
+#: Words count whose share of good documents is this many standard deviations or more off the average.
+SURPRISE = 5.0
 #: Byte classes whose shares count: capitals, digits, and marks that prose seldom has.
 _CLASSES = np.zeros(256, dtype=np.uint8)
 _CLASSES[ord("A") : ord("Z") + 1] = 1
@@ -59,8 +61,8 @@ def features(texts: pa.Array):
             yield words, np.minimum(1, 5 * np.append(counts / max(1, end - block.starts[low]), 0.2 * (1 - len(words) / (high - low))))
 
 
-def fit(texts: pa.Array, good: np.ndarray, steps: int = 400, penalty: float = 1e-4) -> Classifier:
-    """Logistic regression by gradient descent with momentum, on words that several documents have."""
+def fit(texts: pa.Array, good: np.ndarray, steps: int = 2000, penalty: float = 1e-5) -> Classifier:
+    """Logistic regression by gradient descent with momentum, on words that tell good from bad."""
     found = list(features(texts))
     used = np.array([len(words) > 0 for words, _ in found], dtype=bool)
     found, good = [f for f, u in zip(found, used, strict=True) if u], good[used].astype(float)
@@ -68,8 +70,11 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int = 400, penalty: float = 1e
         return Classifier(np.zeros(1 << WORD_BITS), np.zeros(SHARES), 0.0)
     column = np.concatenate([words for words, _ in found])
     row = np.repeat(np.arange(len(found)), [len(words) for words, _ in found])
-    common = np.bincount(column, minlength=1 << WORD_BITS) >= MIN_DOCUMENTS
-    row, column = row[common[column]], column[common[column]]
+    held = np.bincount(column, minlength=1 << WORD_BITS)
+    expected = held * good.mean()
+    surprise = np.abs(np.bincount(column, good[row], minlength=1 << WORD_BITS) - expected) / np.sqrt(expected * (1 - good.mean()) + 1e-9)
+    telling = (held >= MIN_DOCUMENTS) & (surprise >= SURPRISE)
+    row, column = row[telling[column]], column[telling[column]]
     names, column = np.unique(column, return_inverse=True)
     shares = np.stack([s for _, s in found])
     weight, of_shares, constant = np.zeros(len(names)), np.zeros(SHARES), 0.0
@@ -125,7 +130,7 @@ def with_quality(
     docs: DataFrame,
     classifier: Classifier,
     *,
-    threshold: float = 0.2,
+    threshold: float = 0.5,
     text_column: str = "text",
     site_column: str = "source",
     section_column: str = "lang",
