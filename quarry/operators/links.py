@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.html import anchor_hrefs, link_targets
+from quarry.operators.topk import top_k
 from quarry.sources.text import split_keyed
 
 # A page name is kept when it is non-empty and contains no '~'
@@ -100,13 +101,27 @@ def link_rows(links: DataFrame) -> DataFrame:
     return links.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def link_counts(links: DataFrame) -> DataFrame:
+    """``(page, in_links, n_sources)`` per vertex: list entries naming it and distinct
+    vertices listing it.
+
+    One pass: every record and every list entry becomes a row keyed by the
+    page it names, grouped once. The distinct count is planned as a two-level
+    aggregation that first de-duplicates (page, source) pairs map-side, so a
+    hub costs one row per task and source."""
+    return link_rows(links).groupBy("page").agg(
+        F.count_if(~F.col("is_record")).alias("in_links"), F.count_distinct("src").alias("n_sources")
+    )
+
+
+def hub_pages(links: DataFrame, top: int = 100) -> DataFrame:
+    """``(pos, page, n_sources, in_links)``: the pages that most other vertices link to; ties go to the name."""
+    linked = link_counts(links).where("in_links > 0").select("page", "n_sources", "in_links")
+    return top_k(linked, top, [F.col("n_sources").desc(), F.col("page")])
+
+
 def graph_stats(adjacency: DataFrame) -> DataFrame:
     """One row ``(n_pages, n_dangling)``: vertices and vertices without out-links."""
     return adjacency.agg(
         F.count(F.lit(1)).alias("n_pages"), F.count_if(F.size("outlinks") == 0).alias("n_dangling")
     )
-
-
-def edges(adjacency: DataFrame) -> DataFrame:
-    """``(src, dst)`` per list entry, repeats kept."""
-    return adjacency.select(F.col("page").alias("src"), F.explode("outlinks").alias("dst"))

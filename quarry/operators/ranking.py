@@ -1,13 +1,15 @@
 """PageRank over an adjacency table, as resumable rounds of DataFrame plans.
 
-Layout of one run (all under a state folder in the shared checkpoint area):
+Layout of one graph (an attempt folder in the shared checkpoint area, see :func:`prepare`):
 
-* ``prep-<id>/vertices``: ``(vid, page, dangling)``, one row per vertex with a
+* ``adjacency``: ``(page, outlinks)``, so that the input is parsed once for all rules;
+* ``vertices``: ``(vid, page, dangling)``, one row per vertex with a
   dense 64-bit id (see :mod:`quarry.operators.vertex_ids`);
-* ``prep-<id>/edges``: ``(src, dst, w)`` over ids, with ``w`` the share of
+* ``edges``: ``(src, dst, w)`` over ids, with ``w`` the share of
   ``src``'s rank sent to ``dst`` (an entry repeated k times gives
   ``k / out(src)``);
-* ``round-<k>-<id>``: ``(vid, rank, dangling)`` after round ``k``.
+* ``ranks-<rule>/round-<k>-<id>``: ``(vid, rank, dangling)`` after round ``k``. Rounds
+  lie beside the ids that they use, so rounds of different numberings never mix.
 
 A folder counts only once Spark's committer has written its ``_SUCCESS`` marker,
 so a run stopped at any point restarts from the last finished round and gives
@@ -23,6 +25,7 @@ vertex table. The dangling mass is a scalar computed from the rank table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -57,92 +60,51 @@ def _ok(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/_SUCCESS")
 
 
-def weighted_edges(adjacency: DataFrame) -> DataFrame:
-    """``(src, dst, w)``: per distinct list entry the share of the source's rank
-    it carries (repeated entries add up)."""
-    entries = adjacency.select(
-        F.col("page").alias("src"), F.size("outlinks").alias("_out"), F.explode("outlinks").alias("dst")
-    )
-    return entries.groupBy("src", "dst").agg((F.count(F.lit(1)) / F.first("_out")).alias("w"))
-
-
-def vertices(adjacency: DataFrame) -> DataFrame:
-    return adjacency.select("page", (F.size("outlinks") == 0).alias("dangling"))
-
-
-def rank_contributions(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
-    """``(page, inflow)``: rank mass received along links, for every vertex that
-    receives something. ``ranks`` is ``(page, rank)``."""
-    e = weighted_edges(adjacency)
-    r = ranks.select(F.col("page").alias("src"), "rank")
-    return e.join(r, "src").groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-
-
-def dangling_mass(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One row ``(mass)``: rank held by vertices without out-links (0.0 if none)."""
-    dangling = adjacency.where(F.size("outlinks") == 0).select("page")
-    return ranks.join(dangling, "page", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"))
-
-
-def uniform_ranks(adjacency: DataFrame) -> DataFrame:
-    """``(page, rank)`` with every vertex at ``1 / N`` (N from one count)."""
-    n = adjacency.count()
-    return adjacency.select("page", F.lit(1.0 / n if n else 0.0).alias("rank"))
+def prepare(spark: SparkSession, adjacency: DataFrame, state: str) -> str:
+    """The folder under ``state`` with the stored graph; writes it if no finished one is there."""
+    outputs = ("adjacency", "vertices", "edges")
+    done = storage.finished_attempt(spark, state, outputs)
+    if done:
+        return done
+    path = storage.new_attempt(state)
+    adjacency.write.parquet(f"{path}/adjacency")
+    stored = spark.read.parquet(f"{path}/adjacency")
+    index_vertices(stored).write.parquet(f"{path}/vertices")
+    entries = indexed_entries(stored, spark.read.parquet(f"{path}/vertices"))
+    entries.select("src", "dst", (F.col("k") / F.col("out")).alias("w")).write.parquet(f"{path}/edges")
+    return path
 
 
 class RankRun:
     """One resumable PageRank computation stored under ``state``."""
 
     def __init__(self, spark: SparkSession, adjacency: DataFrame, state: str, rule: RankRule):
-        self.spark, self.state, self.rule = spark, state.rstrip("/"), rule
-        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._prepare(adjacency)
-
-    # -- storage -----------------------------------------------------------
-    def _finished(self, prefix: str) -> dict[int, str]:
-        done: dict[int, str] = {}
-        for name in storage.list_names(self.spark, self.state):
-            if name.startswith(prefix):
-                bits = name.split("-")
-                path = f"{self.state}/{name}"
-                if len(bits) >= 3 and bits[1].isdigit() and _ok(self.spark, path):
-                    done.setdefault(int(bits[1]), path)
-        return done
-
-    def _prepare(self, adjacency: DataFrame) -> None:
-        prep = [n for n in storage.list_names(self.spark, self.state) if n.startswith("prep-")]
-        ready = [f"{self.state}/{n}" for n in prep if _ok(self.spark, f"{self.state}/{n}/edges")]
-        if not ready:
-            # The adjacency is materialised once, so the input is parsed once;
-            # ids are written once, so every round and every resume uses the same.
-            path = f"{self.state}/prep-{uuid.uuid4().hex[:12]}"
-            adjacency.write.parquet(f"{path}/adjacency")
-            adj = self.spark.read.parquet(f"{path}/adjacency")
-            index_vertices(adj).write.parquet(f"{path}/vertices")
-            ids = self.spark.read.parquet(f"{path}/vertices")
-            entries = indexed_entries(adj, ids)
-            entries.select("src", "dst", (F.col("k") / F.col("out")).alias("w")).write.parquet(f"{path}/edges")
-            ready = [path]
-        self.prep = sorted(ready)[0]
-        stored = self.spark.read.parquet(f"{self.prep}/vertices")
+        self.spark, self.rule = spark, rule
+        self.prep = prepare(spark, adjacency, state.rstrip("/"))
+        self.rounds = f"{self.prep}/ranks-{hashlib.sha1(repr(rule).encode()).hexdigest()[:12]}"
+        stored = spark.read.parquet(f"{self.prep}/vertices")
         self.names = stored.select("vid", "page")
-        # Edges laid out by source and vertices by id, once per run, and kept
+        # Edges laid out by source and vertices by id. While rounds run they are kept
         # (recomputable from storage if an executor is lost): per round only
         # the rank table and the summed inflow move.
-        self.vertices = (
-            stored.select("vid", "dangling").repartition(self.parts, "vid").persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.edges = (
-            self.spark.read.parquet(f"{self.prep}/edges")
-            .repartition(self.parts, "src")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self.n = self.vertices.count()
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.vertices = stored.select("vid", "dangling").repartition(parts, "vid")
+        self.edges = spark.read.parquet(f"{self.prep}/edges").repartition(parts, "src")
+        self.n = stored.count()
         self.source = None
-        if self.rule.mode == "personal":
-            hit = self.names.where(F.col("page") == F.lit(self.rule.source)).select("vid").collect()
+        if rule.mode == "personal":
+            hit = self.names.where(F.col("page") == F.lit(rule.source)).select("vid").collect()
             self.source = hit[0][0] if hit else -1
 
+    def _finished(self) -> dict[int, str]:
+        """Round number and folder of every finished round."""
+        done: dict[int, str] = {}
+        for name in storage.list_names(self.spark, self.rounds):
+            path = f"{self.rounds}/{name}"
+            if _ok(self.spark, path):
+                done.setdefault(int(name.split("-")[1]), path)
+        return done
+
     def _named(self, ranks: DataFrame) -> DataFrame:
         return ranks.join(self.names, "vid").select("page", "rank")
 
@@ -180,7 +142,7 @@ class RankRun:
         )
 
     def _write_round(self, k: int, df: DataFrame) -> str:
-        path = f"{self.state}/round-{k:05d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.rounds}/round-{k:05d}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
         return path
 
@@ -194,7 +156,7 @@ class RankRun:
         last finished round."""
         if self.n == 0:
             return self.names.select("page", F.lit(0.0).alias("rank")), 0
-        done = self._finished("round-")
+        done = self._finished()
         limit = iterations if iterations is not None else max_rounds
         if tolerance is None:
             if limit in done:
@@ -202,18 +164,21 @@ class RankRun:
             k = max([r for r in done if r < limit], default=0)
         else:
             k = 0
-        current = self.spark.read.parquet(done[k]) if k else self._initial()
-        while k < limit:
-            if k + 1 in done:
-                path = done[k + 1]
-            else:
-                path = self._write_round(k + 1, self._step(current))
-            nxt = self.spark.read.parquet(path)
-            k += 1
-            if tolerance is not None and self._change(path, current, nxt) < tolerance:
-                return self._named(nxt), k
-            current = nxt
-        return self._named(current), k
+        self.vertices.persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = self.spark.read.parquet(done[k]) if k else self._initial()
+            while k < limit:
+                path = done.get(k + 1) or self._write_round(k + 1, self._step(current))
+                nxt = self.spark.read.parquet(path)
+                k += 1
+                if tolerance is not None and self._change(path, current, nxt) < tolerance:
+                    return self._named(nxt), k
+                current = nxt
+            return self._named(current), k
+        finally:
+            self.vertices.unpersist()
+            self.edges.unpersist()
 
     def _change(self, path: str, old: DataFrame, new: DataFrame) -> float:
         """Summed absolute change of a round, remembered next to the round."""

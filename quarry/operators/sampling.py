@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.text import split_keyed
+
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction``. With a seed
@@ -30,6 +32,28 @@ def hash_sample(df: DataFrame, fraction: float, seed: int, id_col: str) -> DataF
     return df.where(hash_draw(seed, id_col) < F.lit(math.floor(fraction * 2**32)))
 
 
+def sample_copies(lines: DataFrame, fraction: float, seed: int, block: int = 1 << 16) -> DataFrame:
+    """``(line, copy)``: a sample of text lines that depends on nothing but their text.
+
+    The copies of each line are numbered from 1, and copy ``i`` is kept by the hash of
+    ``<seed>:<i>:<line>``. So neither files nor the order of lines matter, and a larger
+    fraction gives a superset. Lines are counted before they are numbered; numbers beyond
+    ``block`` are dealt out in blocks, so that no task has to number a very common line alone.
+    """
+    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    common = counted.where(F.col("n") > block).withColumn("block", F.explode(F.expr(f"sequence(0L, (n - 1) div {block})")))
+    blocks = counted.where(F.col("n") <= block).withColumn("block", F.lit(0).cast("bigint")).unionByName(common.repartition("line", "block"))
+    copies = blocks.select("line", F.explode(F.expr(f"sequence(block * {block} + 1, least(n, (block + 1) * {block}))")).alias("copy"))
+    draw = hash_draw(seed, F.concat(F.col("copy").cast("string"), F.lit(":"), F.col("line")))
+    return copies.where(draw < F.lit(math.floor(fraction * 2**32)))
+
+
+def sample_keyed_copies(lines: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """``(key, payload, copy)`` of the sampled lines that have text after their first comma."""
+    kept = sample_copies(lines.where(F.expr("instr(line, ',') between 1 and length(line) - 1")), fraction, seed)
+    return split_keyed(kept, ",").select("key", "payload", "copy")
+
+
 def stratified_sample(
     df: DataFrame, key: str, fraction: float | Column, seed: int | None = None
 ) -> DataFrame:

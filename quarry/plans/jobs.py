@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import links as L
@@ -91,15 +91,23 @@ def sampler_job(
     """Keyed-line sampler: split at the first comma, keep lines with a payload
     with probability ``fraction`` and write ``(key,,payload)`` (the payload
     keeps its leading comma, as the classic output shows). Lines without a
-    comma are counted, not fatal."""
-    keyed = split_keyed(read_lines(spark, input_path), ",").persist()
-    try:
-        rejected = keyed.where(~F.col("has_sep")).count()
-        qualifying = keyed.where(F.col("has_sep") & (F.length("payload") > 0))
-        write_keyed_sample(S.bernoulli_sample(qualifying, fraction, seed), output_path)
-    finally:
-        keyed.unpersist()
-    return {"rejected": rejected}
+    comma are counted, not fatal. With a seed the same lines give the same
+    sample, however files are split, named or ordered."""
+    if seed is not None:
+        lines = read_lines(spark, input_path, line_sep=None)
+        write_keyed_sample(S.sample_keyed_copies(lines, fraction, seed), output_path)
+        return {"rejected": lines.where(~F.contains("line", F.lit(","))).count()}
+    seen = Observation()
+    keyed = split_keyed(read_lines(spark, input_path), ",").observe(seen, F.count_if(~F.col("has_sep")).alias("rejected"))
+    write_keyed_sample(S.bernoulli_sample(keyed.where(F.col("has_sep") & (F.length("payload") > 0)), fraction), output_path)
+    return {"rejected": seen.get["rejected"]}
+
+
+def hub_pages_job(spark: SparkSession, input_path: str, output_path: str, top: int = 100) -> dict:
+    """Write the ``top`` most-linked pages of a dump folder as ``(pos,page,n_sources,in_links)``."""
+    dump = read_lines(spark, input_path)
+    write_tuples(L.hub_pages(L.record_links(dump), top), output_path)
+    return {"output": output_path}
 
 
 def wiki_rank_job(
@@ -117,9 +125,7 @@ def wiki_rank_job(
     default a folder keyed by the input under the session's checkpoint
     folder) and write the ``top`` pages as ``(page,rank)``."""
     dump = read_lines(spark, input_path).withColumn("line_id", F.monotonically_increasing_id())
-    state = state or storage.state_dir(
-        spark, "wiki_rank", storage.fingerprint(spark, input_path), repr((iterations, teleport, compat))
-    )
+    state = state or storage.state_dir(spark, "wiki_rank", storage.fingerprint(spark, input_path))
     rejected = L.colonless_lines(dump).count()
     adjacency = L.build_adjacency(L.record_links(dump))
     run = RK.RankRun(spark, adjacency, state, RK.RankRule(teleport=teleport, mode="compat" if compat else "uniform"))
@@ -149,6 +155,10 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("output")
     s.add_argument("--fraction", type=float, default=0.03)
     s.add_argument("--seed", type=int, default=42)
+    s = sub.add_parser("hub-pages")
+    s.add_argument("input")
+    s.add_argument("output")
+    s.add_argument("--top", type=int, default=100)
     s = sub.add_parser("wiki-rank")
     s.add_argument("input")
     s.add_argument("output")
@@ -166,6 +176,8 @@ def main(argv: list[str] | None = None) -> None:
         report = overall_mean_job(spark, a.input)
     elif a.job == "sample":
         report = sampler_job(spark, a.input, a.output, a.fraction, a.seed)
+    elif a.job == "hub-pages":
+        report = hub_pages_job(spark, a.input, a.output, a.top)
     elif a.job == "sample-seeded":
         report = seeded_sample_job(spark, a.tables_dir, a.output, a.fraction, a.seed)
     else:

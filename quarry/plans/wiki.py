@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators import components as C
 from quarry.operators import links as L
 from quarry.operators import ranking as RK
+from quarry.operators.distances import fewest_steps
 from quarry.operators.topk import top_k
 from quarry.sources import storage
 from quarry.sources.tables import read_table, table_path
@@ -25,21 +26,30 @@ MAIN_PAGE = "Main_Page"
 log = logging.getLogger(__name__)
 
 
-def _dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_dump")
+def _dump(spark: SparkSession, tables_dir: str, table: str = "page_dump") -> DataFrame:
+    return read_table(spark, tables_dir, table)
 
 
-def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.record_links(_dump(spark, tables_dir).select("line_id", "line"))
+def _links(spark: SparkSession, tables_dir: str, table: str = "page_dump") -> DataFrame:
+    return L.record_links(_dump(spark, tables_dir, table).select("line_id", "line"))
 
 
-def _adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.build_adjacency(_links(spark, tables_dir))
+def _adjacency(spark: SparkSession, tables_dir: str, table: str = "page_dump") -> DataFrame:
+    return L.build_adjacency(_links(spark, tables_dir, table))
 
 
-def _state(spark: SparkSession, tables_dir: str, job: str, *params: object) -> str:
-    src = table_path(tables_dir, "page_dump")
-    return storage.state_dir(spark, job, storage.fingerprint(spark, src), *map(repr, params))
+def _state(spark: SparkSession, tables_dir: str, job: str = "link_graph", table: str = "page_dump") -> str:
+    """The state folder of one dump; all rank rules and component queries share its link graph."""
+    return storage.state_dir(spark, job, storage.fingerprint(spark, table_path(tables_dir, table)))
+
+
+def _graph(spark: SparkSession, tables_dir: str, table: str = "page_dump") -> str:
+    """The folder of the stored link graph; the dump is parsed only if there is none yet."""
+    return RK.prepare(spark, _adjacency(spark, tables_dir, table), _state(spark, tables_dir, table=table))
+
+
+def _stored_adjacency(spark: SparkSession, tables_dir: str, table: str = "page_dump") -> DataFrame:
+    return spark.read.parquet(f"{_graph(spark, tables_dir, table)}/adjacency")
 
 
 # --------------------------------------------------------------------------
@@ -123,16 +133,13 @@ def out_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per vertex: list entries naming it and distinct vertices listing it.
+    """Per vertex: list entries naming it and distinct vertices listing it."""
+    return L.link_counts(_links(spark, tables_dir))
 
-    One pass: every record and every list entry becomes a row keyed by the
-    page it names, grouped once. The distinct count is planned as a two-level
-    aggregation that first de-duplicates (page, source) pairs map-side, so a
-    hub costs one row per task and source."""
-    rows = L.link_rows(_links(spark, tables_dir))
-    return rows.groupBy("page").agg(
-        F.count_if(~F.col("is_record")).alias("in_links"), F.count_distinct("src").alias("n_sources")
-    )
+
+def hub_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred pages that most other pages link to, with their in-link counts."""
+    return L.hub_pages(_links(spark, tables_dir))
 
 
 def red_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +179,17 @@ def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(page, component, size)`` for weakly connected components."""
-    return C.connected_components(_adjacency(spark, tables_dir))
+    return C.connected_components(_stored_adjacency(spark, tables_dir))
+
+
+def clicks_from_main_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(page, clicks)``: the fewest links to follow from ``Main_Page`` to each page of a
+    wiki farm, null where no way leads there."""
+    graph = _graph(spark, tables_dir, "farm_dump")
+    pages = spark.read.parquet(f"{graph}/vertices").select("vid", "page")
+    start = pages.where(F.col("page") == MAIN_PAGE).select("vid")
+    steps = fewest_steps(spark.read.parquet(f"{graph}/edges"), start, storage.new_attempt(f"{graph}/clicks"))
+    return pages.join(steps, "vid", "left").select("page", F.col("steps").alias("clicks"))
 
 
 # --------------------------------------------------------------------------
@@ -182,8 +199,8 @@ def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inflow per vertex from uniform ranks ``1 / N``: ``(1/N)`` times the sum of
     ``1/out(u)`` over the entries naming it. ``N`` is a scalar subquery over
-    the same adjacency, whose shuffle Spark reuses."""
-    adj = _adjacency(spark, tables_dir)
+    the stored adjacency, so the pages are parsed once."""
+    adj = _stored_adjacency(spark, tables_dir)
     n = adj.agg(F.count(F.lit(1)).cast("double")).scalar()
     e = adj.select((F.lit(1.0) / F.size("outlinks")).alias("share"), F.explode("outlinks").alias("page"))
     return e.groupBy("page").agg((F.sum("share") / n).alias("inflow"))
@@ -199,18 +216,18 @@ def dangling_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_one_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks after one round from uniform ranks (teleport 0.85)."""
-    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85), iterations=1)
+    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir), iterations=1)
 
 
 def pagerank_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks of every vertex after ten rounds, dangling mass spread evenly."""
-    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85))
+    return RK.pagerank(spark, _adjacency(spark, tables_dir), _state(spark, tables_dir))
 
 
 def pagerank_textbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conventional PageRank: links carry 0.85, random jumps 0.15."""
     return RK.pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.15), teleport=0.15
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir), teleport=0.15
     )
 
 
@@ -219,7 +236,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     number of rounds run is logged and returned by
     :func:`quarry.operators.ranking.pagerank_until_converged`."""
     ranks, rounds = RK.pagerank_until_converged(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank", 0.85)
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir)
     )
     log.info("pagerank converged after %d rounds", rounds)
     return ranks
@@ -228,7 +245,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personalized_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 100 pages by PageRank with every jump returning to ``Main_Page``."""
     ranks = RK.personalized_pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "personal", MAIN_PAGE, 0.85), MAIN_PAGE
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir), MAIN_PAGE
     )
     return top_k(ranks.where(F.col("rank") > 0), 100, [F.col("rank").desc(), F.col("page")], pos_col=None)
 
@@ -242,6 +259,15 @@ def wiki_pagerank_top100_compat(spark: SparkSession, tables_dir: str) -> DataFra
     """The ranking job as the classic code behaves (no dangling mass, vertices
     receiving nothing drop out)."""
     ranks = RK.pagerank(
-        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir, "pagerank_compat", 0.85), compat=True
+        spark, _adjacency(spark, tables_dir), _state(spark, tables_dir), compat=True
     )
     return top_k(ranks, 100, [F.col("rank").desc(), F.col("page")], pos_col=None)
+
+
+def pagerank_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(component, n_pages, mass)``: pages and summed rank of each weakly connected
+    component of a wiki farm, after ten rounds. The masses sum to 1."""
+    pages = _stored_adjacency(spark, tables_dir, "farm_dump")
+    ranks = RK.pagerank(spark, pages, _state(spark, tables_dir, table="farm_dump"))
+    members = C.connected_components(pages).select("page", "component")
+    return members.join(ranks, "page").groupBy("component").agg(F.count(F.lit(1)).alias("n_pages"), F.sum("rank").alias("mass"))

@@ -17,14 +17,16 @@ class MalformedInputError(ValueError):
     """Raised in strict mode when an input line cannot be read."""
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], line_sep: str | None = "\n") -> DataFrame:
     """One row ``(line)`` per line of every file under ``path``.
 
     Only ``\\n`` ends a line (``lineSep``), so a carriage return or any other
-    character stays inside the line exactly as written. Compressed files are
+    character stays inside the line exactly as written. With ``line_sep=None`` a
+    carriage return, alone or before ``\\n``, ends a line too. Compressed files are
     decompressed by the Hadoop codecs and large files are split across tasks.
     """
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    return reader.text(path).withColumnRenamed("value", "line")
 
 
 def split_keyed(df: DataFrame, sep: str, line_col: str = "line") -> DataFrame:

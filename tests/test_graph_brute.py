@@ -53,6 +53,9 @@ def test_link_reports(spark, case):
             sources[t].add(u)
     got = {r.page: (r.in_links, r.n_sources) for r in wiki.page_in_degree(spark, folder).collect()}
     assert got == {v: (in_links[v], len(sources[v])) for v in adj}
+    order = sorted((v for v in adj if in_links[v]), key=lambda v: (-len(sources[v]), v))[:100]
+    hubs = [tuple(r) for r in wiki.hub_pages(spark, folder).orderBy("pos").collect()]
+    assert hubs == [(k, v, len(sources[v]), in_links[v]) for k, v in enumerate(order, 1)]
     red = {r.page: r.n_sources for r in wiki.red_links(spark, folder).collect()}
     assert red == {v: len(sources[v]) for v in adj if v not in names}
     lonely = {r.page: r.out_links for r in wiki.pages_without_inlinks(spark, folder).collect()}
@@ -90,3 +93,19 @@ def test_contributions_and_mass(spark, case):
     assert got == pytest.approx(dict(inflow), abs=1e-15)
     mass = wiki.dangling_mass(spark, folder).first().mass
     assert mass == pytest.approx(sum(1 for o in adj.values() if not o) / n)
+
+
+def test_farm_reports(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    adj = brute.adjacency(brute.records(duckdb.sql(f"SELECT line_id, line FROM '{folder}/farm_dump.parquet'").fetchall()))
+    clicks, level = {"Main_Page": 0}, ["Main_Page"]
+    while level:
+        level = sorted({t for v in level for t in adj[v]} - clicks.keys())
+        clicks.update(dict.fromkeys(level, max(clicks.values()) + 1))
+    assert {r.page: r.clicks for r in wiki.clicks_from_main_page(spark, folder).collect()} == {v: clicks.get(v) for v in adj}
+    comp, ranks, mass = brute.components(adj), brute.pagerank(adj, 10), collections.defaultdict(float)
+    for v, c in comp.items():
+        mass[c] += ranks[v]
+    got = {r.component: (r.n_pages, r.mass) for r in wiki.pagerank_by_component(spark, folder).collect()}
+    assert {c: n for c, (n, _) in got.items()} == collections.Counter(comp.values())
+    assert {c: m for c, (_, m) in got.items()} == pytest.approx(dict(mass), abs=1e-12)

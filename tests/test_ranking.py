@@ -4,9 +4,13 @@ Expected ranks were computed with exact fractions."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import ranking as RK
+from quarry.operators.distances import fewest_steps
 
 EDGES = {"A": ["B", "C"], "B": ["C"], "C": ["A", "D"], "D": [], "E": ["A"]}
 
@@ -20,13 +24,6 @@ def _ranks(df):
     return {r.page: r.rank for r in df.collect()}
 
 
-def test_contributions_and_dangling_mass(spark, adjacency):
-    uniform = RK.uniform_ranks(adjacency)
-    inflow = {r.page: r.inflow for r in RK.rank_contributions(adjacency, uniform).collect()}
-    assert inflow == pytest.approx({"A": 0.3, "B": 0.1, "C": 0.3, "D": 0.1})
-    assert RK.dangling_mass(adjacency, uniform).first().mass == pytest.approx(0.2)
-
-
 @pytest.mark.parametrize(
     "rounds,teleport,compat,expected",
     [
@@ -63,3 +60,17 @@ def test_fixed_point_and_personalized(spark, adjacency, scratch, tmp_path):
     assert again == pytest.approx(got, abs=1e-9)
     personal = _ranks(RK.personalized_pagerank(spark, adjacency, str(tmp_path / "p"), "A"))
     assert personal["A"] > 0.85 and sum(personal.values()) == pytest.approx(1.0)
+
+
+def test_rules_share_one_graph(spark, adjacency, scratch):
+    RK.pagerank(spark, adjacency, scratch, iterations=1)
+    never_read = adjacency.withColumn("outlinks", F.raise_error(F.lit("parsed again")).cast("array<string>"))
+    RK.pagerank(spark, never_read, scratch, iterations=1, compat=True)
+    assert len(os.listdir(scratch)) == 1
+
+
+def test_fewest_steps(spark, scratch):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (5, 1)], "src long, dst long")
+    start = spark.createDataFrame([(1,)], "vid long")
+    assert {tuple(r) for r in fewest_steps(edges, start, f"{scratch}/a").collect()} == {(1, 0), (2, 1), (3, 1), (4, 2)}
+    assert fewest_steps(edges, start.where("vid = 0"), f"{scratch}/b").count() == 0

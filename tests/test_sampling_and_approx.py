@@ -4,6 +4,7 @@ the exact values, the stated error bounds or binomial bounds."""
 from __future__ import annotations
 
 import collections
+import hashlib
 import math
 import re
 
@@ -82,3 +83,17 @@ def test_approximate_quantiles_and_distinct_stations(spark, data_dir):
     for r in weather.distinct_stations_per_year_approx(spark, tables).collect():
         n, k = exact[r.year]
         assert abs(r.approx_stations - n) <= 0.05 * n and r.n_readings == k
+
+
+def test_sample_copies_depends_on_text_alone(spark):
+    lines = spark.createDataFrame([("k,a",)] * 300 + [("k,b",)] * 5 + [("k,",), ("k",), ("",)], "line string")
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    third = rows(S.sample_copies(lines, 0.3, 42, block=7))
+    want = [
+        (line, i) for line, n in (("", 1), ("k", 1), ("k,", 1), ("k,a", 300), ("k,b", 5)) for i in range(1, n + 1)
+        if int(hashlib.md5(f"42:{i}:{line}".encode()).hexdigest()[:8], 16) < int(0.3 * 2**32)
+    ]
+    assert third == want == rows(S.sample_copies(lines.repartition(3), 0.3, 42))
+    assert set(third) <= set(rows(S.sample_copies(lines, 0.5, 42)))
+    every = rows(S.sample_keyed_copies(lines, 1.0, 42))
+    assert every == sorted([("k", "a", i) for i in range(1, 301)] + [("k", "b", i) for i in range(1, 6)])
