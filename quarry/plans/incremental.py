@@ -1,82 +1,51 @@
-"""Per-station TMAX means built one input file at a time.
+"""Per-station TMAX means that grow with the files submitted.
 
-Each submitted file is reduced to per-station partial sums ``(station_id, n,
-total, n_rejected)`` and stored as its own folder under the state folder,
-together with the file name. The table of merged files is the list of those
-folders, so submitting a file that is already merged does nothing, and files
-can arrive in any order. The current means are one aggregation over the
-stored partials, which hold one row per station and file rather than one per
-reading.
+The files that are new are reduced to sums per station in one pass and merged by station into a table, which also
+records their names. Submitting a file again changes nothing, and files can arrive in any order.
 """
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import readings as R
 from quarry.sources import storage
+from quarry.sources.keyed_table import current_version, merge_rows, read_keyed_table, summed
 from quarry.sources.tables import read_table, table_path
 
-PARTIAL_SCHEMA = "src_file string, station_id string, n bigint, total bigint, n_rejected bigint"
-
-
-def _file_key(src_file: str) -> str:
-    return hashlib.sha1(src_file.encode("utf-8")).hexdigest()[:16]
+SCHEMA = "station_id string, n bigint, total bigint, n_rejected bigint"
 
 
-def merged_files(spark: SparkSession, state: str) -> dict[str, str]:
-    """File key → folder of the finished partial sums of that file (a folder
-    counts once its ``_SOURCE`` marker, written after the data, exists)."""
-    done: dict[str, str] = {}
-    for name in storage.list_names(spark, f"{state}/partials"):
-        key = name.split("-")[0]
-        path = f"{state}/partials/{name}"
-        if key not in done and storage.exists(spark, f"{path}/_SOURCE"):
-            done[key] = path
-    return done
+def merged_files(spark: SparkSession, table: str) -> list[str]:
+    """Names of the files merged so far, those without readings included."""
+    version = current_version(spark, table)
+    return version.merged if version else []
 
 
-def merge_file(spark: SparkSession, lines: DataFrame, src_file: str, state: str, element: str = "TMAX") -> bool:
-    """Merge the lines of one file (``lines`` already restricted to it) into the
-    table. Returns False, doing nothing, if the file was merged before."""
-    key = _file_key(src_file)
-    if key in merged_files(spark, state):
-        return False
-    partial = R.station_means_with_rejects(lines, element).select(
-        F.lit(src_file).alias("src_file"), "station_id", "n", "total", "n_rejected"
-    )
-    path = f"{state}/partials/{key}-{uuid.uuid4().hex[:8]}"
-    partial.write.parquet(path)
-    storage.write_text_file(spark, f"{path}/_SOURCE", src_file)
-    return True
+def merge_files(lines: DataFrame, table: str, element: str = "TMAX") -> list[str]:
+    """Merge the rows ``(src_file, line_id, line)`` of all files that the table does not have yet; returns their names.
+    A file has to be submitted whole. Rows without a file name count as one file with an empty name."""
+    done = merged_files(lines.sparkSession, table)
+    name = F.coalesce("src_file", F.lit(""))
+    lines = lines.where(~name.isin(done)) if done else lines
+    new = sorted(r[0] for r in lines.select(name).distinct().collect())
+    if new:
+        sums = R.station_means_with_rejects(lines.select("line_id", "line"), element)
+        merge_rows(sums, table, ["station_id"], summed("n", "total", "n_rejected"), done + new)
+    return new
 
 
-def current_means(spark: SparkSession, state: str) -> DataFrame:
+def current_means(spark: SparkSession, table: str) -> DataFrame:
     """``(station_id, n, total, avg_value)`` over every merged file."""
-    paths = sorted(merged_files(spark, state).values())
-    parts = spark.read.parquet(*paths) if paths else spark.createDataFrame([], PARTIAL_SCHEMA)
-    agg = parts.groupBy("station_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return agg.where(F.col("n") > 0).select("station_id", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"))
-
-
-def merged_file_names(spark: SparkSession, state: str) -> DataFrame:
-    """``(src_file)`` of every merged file (including files without readings)."""
-    names = [storage.read_text_file(spark, f"{p}/_SOURCE") for p in merged_files(spark, state).values()]
-    return spark.createDataFrame([(n,) for n in sorted(names)], "src_file string")
+    held = read_keyed_table(spark, table, SCHEMA).where(F.col("n") > 0)
+    return held.select("station_id", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"))
 
 
 def incremental_station_means_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every yearly file of ``obs_lines`` one at a time (the first one is
-    submitted a second time, which is a no-op) and return the merged means."""
-    obs = read_table(spark, tables_dir, "obs_lines")
+    """Merge the yearly files of ``obs_lines`` that are new and return the means over all merged ones."""
     state = storage.state_dir(
         spark, "station_means_by_file", storage.fingerprint(spark, table_path(tables_dir, "obs_lines"))
     )
-    files = [r[0] for r in obs.select("src_file").distinct().orderBy("src_file").collect()]
-    for f in files + files[:1]:
-        merge_file(spark, obs.where(F.col("src_file") == f).select("line_id", "line"), f, state)
+    merge_files(read_table(spark, tables_dir, "obs_lines").select("src_file", "line_id", "line"), state)
     return current_means(spark, state)

@@ -10,7 +10,6 @@ aggregation); scoring is a narrow projection.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -58,22 +57,21 @@ def train_and_score(
     vec = vec.withColumn("label", F.col("value").cast("double"))
     vec = vec.select("features", "label", held_out().alias("test")).checkpoint()  # parsed once for all passes below
     plausible = F.abs("label") <= plausible_value
-    train, test = vec.where(~F.col("test") & plausible), vec.where("test")
+    train = vec.where(~F.col("test") & plausible)
     model = DecisionTreeRegressor(
         maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=min_rows_per_leaf, seed=seed
     ).fit(train)
-    scored = model.transform(test)
-    ev = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    spark = data.sparkSession
-    n_train, n_left_out, n_test = vec.agg(
-        F.count_if(~F.col("test") & plausible), F.count_if(~F.col("test") & ~plausible), F.count_if("test")
-    ).first()
-    metrics = {
-        m: (ev.setMetricName(m).evaluate(scored) if n_test else None) for m in ("rmse", "mae", "r2")
-    }
-    row = (n_train, n_test, metrics["rmse"], metrics["mae"], metrics["r2"], model.depth, model.numNodes, n_left_out)
-    return spark.createDataFrame(
-        [row], "n_train bigint, n_test bigint, rmse double, mae double, r2 double, depth int, n_nodes int, n_left_out bigint"
+    miss = F.when(F.col("test"), F.col("label") - F.col("prediction"))
+    squares, held = F.sum(miss * miss), F.when(F.col("test"), F.col("label"))
+    return model.transform(vec).agg(
+        F.count_if(~F.col("test") & plausible).alias("n_train"),
+        F.count_if("test").alias("n_test"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        F.avg(F.abs(miss)).alias("mae"),
+        (1 - F.try_divide(squares, F.var_pop(held) * F.count(held))).alias("r2"),
+        F.lit(model.depth).alias("depth"),
+        F.lit(model.numNodes).alias("n_nodes"),
+        F.count_if(~F.col("test") & ~plausible).alias("n_left_out"),
     )
 
 

@@ -431,11 +431,12 @@ ORDER BY avg_value DESC, station_id LIMIT 10"""
 
 def daily_temperature_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest TMAX minus latest TMIN on each station-day having both."""
-    r = _strict(spark, tables_dir, "line_id", "received_at")
-    tmax = R.daily_values(r, "TMAX").withColumnRenamed("value", "tmax")
-    tmin = R.daily_values(r, "TMIN").withColumnRenamed("value", "tmin")
-    both = tmax.join(tmin, ["station_id", "obs_date"])
-    return both.select("station_id", "obs_date", "tmax", "tmin", (F.col("tmax") - F.col("tmin")).alias("range"))
+    r = _strict(spark, tables_dir, "line_id", "received_at").where(F.col("element").isin("TMAX", "TMIN"))
+    version = F.struct("received_at", "line_id", "value")
+    latest = [F.max(F.when(F.col("element") == e, version))["value"].alias(e.lower()) for e in ("TMAX", "TMIN")]
+    days = r.groupBy("station_id", "obs_date").agg(*latest)
+    both = days.where((F.col("tmax") != R.MISSING_VALUE) & (F.col("tmin") != R.MISSING_VALUE))
+    return both.withColumn("range", F.col("tmax") - F.col("tmin"))
 
 
 def _daily_sql(element: str) -> str:

@@ -1,0 +1,90 @@
+"""Tables with one row per key, into which new rows are merged.
+
+The rows lie in buckets by a hash of their key. A merge rewrites only the buckets that the new rows touch, into a
+folder of its own; a small manifest, written last, names the folder that holds each bucket and what has been merged so
+far. A merge that stops halfway leaves no manifest and changes nothing. Earlier folders are never deleted. A table has
+one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.sources import storage
+
+#: Buckets of a new table; a table keeps the number that it began with.
+BUCKETS = 32
+#: True for the rows that a merge adds, false for those that the table held.
+IS_NEW = "_is_new"
+
+
+class Version(NamedTuple):
+    """A state of a table: its number, the folder of each bucket (None: no rows), and the names of what was merged."""
+
+    number: int
+    folders: list[str | None]
+    merged: list[str]
+
+
+def current_version(spark: SparkSession, table: str) -> Version | None:
+    """The newest finished version, or None."""
+    for name in reversed(storage.list_names(spark, table)):
+        manifest = f"{table}/{name}/_MANIFEST"
+        if name.startswith("version-") and storage.exists(spark, manifest):
+            return Version(**json.loads(storage.read_text_file(spark, manifest)))
+    return None
+
+
+def _read(spark: SparkSession, table: str, version: Version, buckets: list[int]) -> DataFrame | None:
+    paths = [f"{table}/{version.folders[b]}/bucket={b}" for b in buckets if version.folders[b]]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def read_keyed_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of the newest version; no rows of ``schema`` if nothing was merged yet."""
+    version = current_version(spark, table)
+    rows = _read(spark, table, version, list(range(len(version.folders)))) if version else None
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def newest(*columns: str) -> dict[str, Column]:
+    """For :func:`merge_rows`: a new row replaces the one that the table holds."""
+    return {c: F.max_by(c, IS_NEW) for c in columns}
+
+
+def summed(*columns: str) -> dict[str, Column]:
+    """For :func:`merge_rows`: new values are added to those that the table holds."""
+    return {c: F.sum(c) for c in columns}
+
+
+def merge_rows(rows: DataFrame, table: str, keys: list[str], values: dict[str, Column], merged: list[str]) -> None:
+    """Merge ``rows``, one per key, into the table by ``keys``.
+
+    ``values`` gives each other column as an aggregate over a key's old and new row. ``merged`` replaces the version's
+    list of what was merged; callers look there to leave out what they merged before.
+    """
+    spark = rows.sparkSession
+    old = current_version(spark, table) or Version(0, [None] * BUCKETS, [])
+    count = len(old.folders)
+    bucket = F.pmod(F.hash(*keys), F.lit(count))
+    folder = f"version-{old.number + 1:012d}-{uuid.uuid4().hex[:8]}"
+    rows = rows.select(*keys, *values).persist()
+    try:
+        touched = sorted(r[0] for r in rows.select(bucket).distinct().collect())  # one number for each bucket at most
+        if touched:
+            both = rows.withColumn(IS_NEW, F.lit(True))
+            held = _read(spark, table, old, touched)
+            if held is not None:
+                both = both.unionByName(held.withColumn(IS_NEW, F.lit(False)))
+            # Spark deals rows to partitions by the same hash, so each task writes one bucket.
+            result = both.repartition(count, *keys).groupBy(*keys).agg(*(v.alias(c) for c, v in values.items()))
+            result.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table}/{folder}")
+    finally:
+        rows.unpersist()
+    folders = [folder if b in set(touched) else f for b, f in enumerate(old.folders)]
+    storage.write_text_file(spark, f"{table}/{folder}/_MANIFEST", json.dumps(Version(old.number + 1, folders, merged)._asdict()))

@@ -59,12 +59,6 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    p, fs = _path(spark, path)
-    fs.delete(p, True)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Content identity of the input files, folders or glob in ``path``: names,
     sizes and modification times of all files. Used to key resumable state to one

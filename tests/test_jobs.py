@@ -104,9 +104,10 @@ def test_incremental_means_equal_single_pass(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     obs = spark.read.parquet(f"{tables}/obs_lines.parquet")
     files = sorted(r.src_file for r in obs.select("src_file").distinct().collect())
-    for f in reversed(files):
-        assert incremental.merge_file(spark, obs.where(obs.src_file == f), f, scratch)
-    assert not incremental.merge_file(spark, obs.where(obs.src_file == files[0]), files[0], scratch)
+    assert incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch) == files[-1:]
+    assert incremental.merge_files(obs.where(obs.src_file.isin(files[1:4])), scratch) == files[1:4]
+    assert incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch) == []
+    incremental.merge_files(obs, scratch)
     got = rows_of(incremental.current_means(spark, scratch).collect())
     assert got == rows_of(weather.station_tmax_means(spark, tables).collect())
-    assert sorted(r.src_file for r in incremental.merged_file_names(spark, scratch).collect()) == files
+    assert sorted(incremental.merged_files(spark, scratch)) == files

@@ -1,0 +1,36 @@
+"""Merging into a table by key."""
+
+from __future__ import annotations
+
+from quarry.sources import storage
+from quarry.sources.keyed_table import current_version, merge_rows, newest, read_keyed_table
+from quarry.streaming.jobs import upsert_batch
+
+SCHEMA = "word string, count bigint"
+
+
+def _rows(spark, table):
+    return sorted(map(tuple, read_keyed_table(spark, table, SCHEMA).collect()), key=str)
+
+
+def test_batches_update_and_insert_and_replays_change_nothing(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, SCHEMA)
+
+    assert _rows(spark, scratch) == []
+    upsert_batch(batch(("a", 1), ("b", 1), (None, 2)), 0, scratch, ["word"])
+    upsert_batch(batch(("b", 5), ("c", None)), 1, scratch, ["word"])
+    want = sorted([("a", 1), ("b", 5), ("c", None), (None, 2)], key=str)
+    assert _rows(spark, scratch) == want
+    upsert_batch(batch(("b", 9)), 1, scratch, ["word"])  # replayed
+    assert _rows(spark, scratch) == want
+    upsert_batch(batch(), 2, scratch, ["word"])
+    assert _rows(spark, scratch) == want and current_version(spark, scratch).merged == ["2"]
+
+
+def test_interrupted_merge_is_ignored(spark, scratch):
+    merge_rows(spark.createDataFrame([("a", 1)], SCHEMA), scratch, ["word"], newest("count"), ["first"])
+    # Made-up remains of a merge that stopped before its manifest was written.
+    storage.write_text_file(spark, f"{scratch}/version-{2:012d}-dead/bucket=0/part", "broken")
+    merge_rows(spark.createDataFrame([("a", 2)], SCHEMA), scratch, ["word"], newest("count"), ["first", "second"])
+    assert _rows(spark, scratch) == [("a", 2)]

@@ -46,3 +46,8 @@ def test_link_reports_parse_once(spark, data_dir):
     for q in (wiki.page_in_degree, wiki.red_links, wiki.pages_without_inlinks, wiki.reciprocal_links, wiki.build_adjacency):
         plan = _plan(q(spark, f"{data_dir}/sf0.001"))
         assert plan.count("FileScan parquet") == 1 and "Join" not in plan, q.__name__
+
+
+def test_daily_range_aggregates_once(spark, data_dir):
+    plan = _plan(weather.daily_temperature_range(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 1 and _exchanges(plan) == 1 and "Join" not in plan
