@@ -165,7 +165,7 @@ def _whole_sets(size: int, wanted: np.ndarray):
 def _verified(texts: DataFrame, described: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` of set ids whose sets reach the threshold, compared in full."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    one_text = described.join(members, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    one_text = described.groupBy("set_id").agg(F.min("text_key").alias("text_key")).join(members, "set_id", "left_semi")
     wanted = bit_filter(one_text.select(F.shiftright("text_key", 32 - FILTER_BITS)), FILTER_BITS)
     whole = (
         texts.select("text")
