@@ -8,8 +8,8 @@ still reach the threshold.
 2. A frequency table of fixed size orders all shingles from rare to common. Two sets that reach the threshold
    share one of the rarest quarter of their shingles, so only those are shuffled, and shingles of a single set
    drop out there.
-3. Each shared shingle has a centre, the set that ranks it earliest. Every set is compared with the centre that it
-   shares most of its shingles with, and the links found this way make the groups.
+3. Each shared shingle has a centre, the set that ranks it earliest. Every set is compared with the few centres that
+   it shares most of its shingles with, and the links found this way make the groups.
 4. The matrix of shingles and groups bounds the overlap of each set with every other group it touches. Groups that
    pass are opened, and their members are compared exactly.
 
@@ -33,6 +33,8 @@ from quarry.sources.tables import read_table
 
 #: Cells of the frequency table, and bits of the filter on wanted texts; both fixed, whatever the input's size.
 CELL_BITS, FILTER_BITS = 16, 22
+#: Centres that each set is compared with at first. More of them leave fewer groups to compare with one another.
+CENTRES = 4
 #: A place packs a shingle's relative rank in its set (in units of 2**-20) and the set's size.
 _RANK, _SIZE = 1 << 20, 1 << 40
 
@@ -210,22 +212,25 @@ def _across_groups(shared: DataFrame, links: DataFrame, percent: int) -> DataFra
         .select("set_id", "other")
         .distinct()
     )
-    union = matrix.select("token", "other", "low_n")
+    union = matrix.select("token", "other", "low_n", "high_n")
     kept = f"({size} - ceil({percent} * {size} / 100D) + 1)"
+    # Rare shingles that only one of two sets counts as rare are missing in ``common``. They, and all others that the sets
+    # share, follow the end of one set's rare ones, so they are no more than that set has left: under ``percent`` of it.
+    smallest, largest = f"greatest(low_n, {percent} * n / 100D)", f"least(high_n, 100 * n / {percent}D)"
     opened = (
         rows.select("token", "set_id", "place")
         .join(touching, "set_id")
         .join(union, ["token", "other"])
         .groupBy("set_id", "other")
-        .agg(F.count(F.lit(1)).alias("common"), F.max(F.expr(size)).alias("n"), F.min("low_n").alias("low_n"))
-        .where(f"common + {kept.replace(size, 'n')} * -1 + n >= {_needed('n', f'greatest(low_n, {percent} * n / 100D)', percent)} - 1e-6")
+        .agg(F.count(F.lit(1)).alias("common"), F.max(F.expr(size)).alias("n"), F.min("low_n").alias("low_n"), F.max("high_n").alias("high_n"))
+        .where(f"common + {percent} * n / 100D >= {_needed('n', smallest, percent)} or common + {percent} * {largest} / 100D >= {_needed('n', largest, percent)}")
         .select("set_id", "other")
     )
     profiles = rows.groupBy("set_id", "group").agg(F.collect_list("token").alias("tokens"), F.max(n).alias("n"))
     asking = opened.join(profiles.select("set_id", F.col("tokens").alias("own"), F.col("n").alias("own_n")), "set_id")
     asked = profiles.select(F.col("set_id").alias("b"), F.col("group").alias("other"), "tokens", "n")
     needed = _needed("own_n", "n", percent)
-    most = "size(array_intersect(own, tokens)) + least(own_n - size_kept(own_n), n - size_kept(n))"
+    most = "size(array_intersect(own, tokens)) + greatest(own_n - size_kept(own_n), n - size_kept(n))"
     for name in ("own_n", "n"):
         most = most.replace(f"size_kept({name})", kept.replace(size, name))
     return (
@@ -264,8 +269,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     to_centres = (
         links_of.where("n > 0.02 * size")
         .groupBy("set_id")
-        .agg(F.max(F.struct("n", "centre"))["centre"].alias("centre"))
-        .select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "centre")), asc=False), 1, CENTRES)["centre"].alias("centres"))
+        .select(F.col("set_id").alias("a"), F.explode("centres").alias("b"))
         .checkpoint()
     )
     links = _verified(texts, described, to_centres, size, percent)
