@@ -83,6 +83,24 @@ def test_shared_passages_cover_what_is_common(spark):
     assert shared_passages(docs.where("false")).count() == 0
 
 
+def test_changed_passages_are_found(spark):
+    rng, rows, cases = random.Random(8), [], []
+    for size, changes in [(60, 4), (60, 6), (100, 12), (100, 20), (60, 15), (40, 10)]:
+        for even in [True, False] * 15:
+            passage = prose(rng, size).split(" ")
+            copy = list(passage)
+            inner = range(1, size - 1)  # a passage begins and ends with common words
+            for at in [inner[(2 * k + 1) * len(inner) // (2 * changes)] for k in range(changes)] if even else rng.sample(inner, changes):
+                copy[at] = prose(rng, 1) + "x"
+            for text in (passage, copy):
+                rows.append((len(rows), " ".join([prose(rng, 50), *text, prose(rng, 50)])))
+            cases.append((len(rows) - 1, size, changes))
+    found = {(r.doc_id, r.other_id) for r in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(a - b == 1 and a % 2 for a, b in found)
+    missed = [case for case in cases if (case[0], case[0] - 1) not in found]
+    assert len(missed) <= 0.05 * len(cases), missed
+
+
 def test_chains_rise_in_both_texts():
     import numpy as np
 
