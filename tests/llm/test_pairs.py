@@ -101,6 +101,22 @@ def test_changed_passages_are_found(spark):
     assert len(missed) <= 0.05 * len(cases), missed
 
 
+def test_exact_passages_are_found_where_others_hold_parts(spark):
+    rng, rows, wanted = random.Random(9), [], set()
+    for size in (40, 45, 55, 60) * 10:
+        passage = prose(rng, size).split(" ")
+        # Others hold all but the last word, or all but the first, up to 39 words.
+        for part in (passage[:39], passage, passage[-39:], passage[:39], passage[-39:], passage):
+            rows.append((len(rows), " ".join([prose(rng, 30), *part, prose(rng, 30)])))
+        wanted.add((len(rows) - 1, len(rows) - 5, size))
+    quotes = [prose(rng, 40) for _ in range(3)]
+    for k in range(2):  # several quotes in one order, with different words between them
+        rows.append((len(rows), " ".join(" ".join([quote, *(f"own{k}x{n}" for n in range(30))]) for quote in quotes)))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert wanted <= {(r.doc_id, r.other_id, r.common) for r in found}
+    assert sorted((r.start, r.end) for r in found if r.doc_id == len(rows) - 1) == [(0, 40), (70, 110), (140, 180)]
+
+
 def test_chains_rise_in_both_texts():
     import numpy as np
 
