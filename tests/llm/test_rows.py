@@ -111,6 +111,17 @@ def test_license_notices(spark):
     assert got == {900: (1, "MIT"), 901: (0, "GPL"), 902: (0, "unknown")}
 
 
+def test_license_notices_in_other_words_and_wrapped(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    )
+    texts = ["Distributed under the GPL v3.", "Released under Apache 2.0.", "Available under CC BY-SA 4.0.", f"import os\n\n{header}\n\nprint(os.name)"]
+    docs = documents(spark).select("doc_id", "text").unionByName(spark.createDataFrame([(900 + k, t) for k, t in enumerate(texts)], "doc_id long, text string"))
+    got = [(r.doc_id, r.line_number, r.line, r.family) for r in license_notices.license_notices(docs).collect()]
+    assert sorted(got) == [(900, 0, texts[0], "GPL"), (901, 0, texts[1], "Apache"), (902, 0, texts[2], "CC BY-SA"), (903, 2, header, "GPL")]
+
+
 def test_neighbours_against_all_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = [*rng.normal(size=(700, 8)).tolist(), *([[1.0] * 8] * 60), None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0]]
