@@ -30,17 +30,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, ``_row``; stored, so that it stays the same however often it is read."""
+    folder = f"{state_root(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, from each group of near-duplicates."""
-    groups = ngram_jaccard_join.near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row, that of the smallest id, from each group of near-duplicates; ids may repeat or be null."""
+    rows = _with_row_keys(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    groups = ngram_jaccard_join.near_duplicate_groups(rows.select(place.alias("place"), "text"), id_column="place")
+    others = groups.where("place._row != component_id._row").select("place._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
-    found = benchmark_decontamination.contained_windows(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("size(spans) > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Rows without passages of benchmark items; ids may repeat or be null."""
+    rows = _with_row_keys(spark, docs)
+    found = benchmark_decontamination.contained_windows(rows, read_table(spark, sf_dir, "benchmark"), id_column="_row")
+    return rows.join(found.where("size(spans) > 0").select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

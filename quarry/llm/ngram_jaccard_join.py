@@ -64,6 +64,8 @@ def _describe(size: int):
                 "cell": pa.nulls(len(sets), pa.int32()),
             })
         used = np.flatnonzero(cells)
+        if not len(used):  # without rows the type of the ids is not known
+            return
         yield pa.RecordBatch.from_pydict({
             "id": pa.nulls(len(used), id_type),
             "set_id": pa.nulls(len(used), pa.int64()),
