@@ -39,6 +39,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file, replacing an older copy."""
     p, fs = _path(spark, path)
