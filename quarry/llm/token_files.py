@@ -38,17 +38,18 @@ def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     fours = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
     fours[: len(ranks)] = sizes - 1
     control = fours.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    each = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), each[np.arange(4) < sizes[:, None]].tobytes()
+    wide = np.dtype("<u2" if sizes.max(initial=1) <= 2 else "<u4")
+    each = ranks.astype(wide).view(np.uint8).reshape(-1, wide.itemsize)
+    return control.tobytes(), each[np.arange(wide.itemsize) < sizes[:, None]].tobytes()
 
 
 def unpack_ranks(control: np.ndarray, ranks: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ranks from arrays of their bytes."""
     sizes = RANK_BYTES[control].reshape(-1)[:n]
     first = np.cumsum(sizes) - sizes
-    padded = np.append(ranks, np.zeros(3, dtype=np.uint8))
-    wide = padded[first[:, None] + np.arange(4)].view("<u4").reshape(-1)
-    return wide & RANK_BITS[sizes]
+    padded = np.append(ranks, np.zeros(4, dtype=np.uint8))
+    from_each_byte = np.ndarray(len(ranks) + 1, dtype="<u4", buffer=padded, strides=(1,))
+    return from_each_byte[first] & RANK_BITS[sizes]
 
 
 def _encode(path: str, end_id: int):
@@ -66,10 +67,10 @@ def _encode(path: str, end_id: int):
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
+        joined = b"".join(batch.column("ids").to_pylist())
+        more = np.bincount(np.frombuffer(joined, dtype="<u4"), minlength=len(counts))
+        more[: len(counts)] += counts
+        counts = more
     (seen,) = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
 
@@ -83,7 +84,7 @@ def _records(ranks):
                 packed = rank_of[np.frombuffer(ids.as_buffer(), dtype="<u4")]
                 control, data = pack_ranks(packed)
                 records.append(struct.pack(HEADER, doc_id is not None, doc_id or 0, len(packed), len(data)) + control + data)
-            yield batch.drop_columns(["ids"]).append_column("record", pa.array(records, pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     return run
 
@@ -110,10 +111,11 @@ def write_token_files(
     rank_of = np.zeros(int(vocabulary["id"].max()) + 1 if len(vocabulary) else 0, dtype=np.uint32)
     rank_of[vocabulary["id"]] = vocabulary["rank"]
     files = 1 + int(vocabulary["n"].sum()) // tokens_per_file
-    records = encoded.mapInArrow(_records(spark.sparkContext.broadcast(rank_of)), "doc_id long, row long, record binary")
-    in_order = records.repartitionByRange(files, F.col("doc_id").asc_nulls_first(), "row").sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "row")
+    by_id = [F.col("doc_id").asc_nulls_first(), "row"]
+    in_order = encoded.repartitionByRange(files, *by_id).sortWithinPartitions(*by_id).select("doc_id", "ids")
+    records = in_order.mapInArrow(_records(spark.sparkContext.broadcast(rank_of)), "record binary")
     # The text writer puts a string's bytes into the file as they are.
-    in_order.select(F.col("record").cast("string")).write.text(f"{folder}/tokens", lineSep="\n")
+    records.select(F.col("record").cast("string")).write.text(f"{folder}/tokens", lineSep="\n")
     remove_own(spark, staged)
 
 
