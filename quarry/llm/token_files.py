@@ -12,6 +12,7 @@ and a line feed.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -52,36 +53,46 @@ def unpack_ranks(control: np.ndarray, ranks: np.ndarray, n: int) -> np.ndarray:
     return from_each_byte[first] & RANK_BITS[sizes]
 
 
-def _encode(path: str, end_id: int):
+def _id_type(path: str, end_id: int) -> str:
+    """The narrowest type that holds every id of the tokenizer."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    return "<u2" if max(end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])) < 1 << 16 else "<u4"
+
+
+def _encode(path: str, end_id: int, id_type: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(path)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for k in range(0, len(texts), 500):
-                ids = [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), end_id).astype("<u4").tobytes() for t in texts[k : k + 500]]
+                ids = [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), end_id).astype(id_type).tobytes() for t in texts[k : k + 500]]
                 yield batch.slice(k, 500).drop_columns(["text"]).append_column("ids", pa.array(ids, pa.binary()))
 
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        joined = b"".join(batch.column("ids").to_pylist())
-        more = np.bincount(np.frombuffer(joined, dtype="<u4"), minlength=len(counts))
-        more[: len(counts)] += counts
-        counts = more
-    (seen,) = np.nonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+def _count(id_type: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            joined = b"".join(batch.column("ids").to_pylist())
+            more = np.bincount(np.frombuffer(joined, dtype=id_type), minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
+        (seen,) = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["id", "n"])
+
+    return run
 
 
-def _records(ranks):
+def _records(ranks, id_type: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank_of = ranks.value
         for batch in batches:
             records = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), strict=True):
-                packed = rank_of[np.frombuffer(ids.as_buffer(), dtype="<u4")]
+                packed = rank_of[np.frombuffer(ids.as_buffer(), dtype=id_type)]
                 control, data = pack_ranks(packed)
                 records.append(struct.pack(HEADER, doc_id is not None, doc_id or 0, len(packed), len(data)) + control + data)
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
@@ -101,9 +112,10 @@ def write_token_files(
     spark = docs.sparkSession
     staged = f"{state_root(spark)}/token-ids-{uuid.uuid4().hex}"
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
-    rows.mapInArrow(_encode(tokenizer_path, end_id), "doc_id long, row long, ids binary").write.option("compression", "zstd").parquet(staged)
+    id_type = _id_type(tokenizer_path, end_id)
+    rows.mapInArrow(_encode(tokenizer_path, end_id, id_type), "doc_id long, row long, ids binary").write.option("compression", "zstd").parquet(staged)
     encoded = spark.read.parquet(staged)
-    counts = encoded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = encoded.select("ids").mapInArrow(_count(id_type), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     # No more rows than the tokenizer has ids.
     vocabulary = counts.orderBy(F.desc("n"), "id").toPandas()
     vocabulary.insert(0, "rank", np.arange(len(vocabulary), dtype=np.int64))
@@ -113,7 +125,7 @@ def write_token_files(
     files = 1 + int(vocabulary["n"].sum()) // tokens_per_file
     by_id = [F.col("doc_id").asc_nulls_first(), "row"]
     in_order = encoded.repartitionByRange(files, *by_id).sortWithinPartitions(*by_id).select("doc_id", "ids")
-    records = in_order.mapInArrow(_records(spark.sparkContext.broadcast(rank_of)), "record binary")
+    records = in_order.mapInArrow(_records(spark.sparkContext.broadcast(rank_of), id_type), "record binary")
     # The text writer puts a string's bytes into the file as they are.
     records.select(F.col("record").cast("string")).write.text(f"{folder}/tokens", lineSep="\n")
     remove_own(spark, staged)
