@@ -1,4 +1,4 @@
-"""The five classic batch jobs, from input text files to output text folders.
+"""The batch jobs, from input text files to output text folders.
 
 Each job reads every file of an input file, folder or glob as text lines,
 never fails on a malformed line (bad lines are counted and reported), and
@@ -26,7 +26,7 @@ from quarry.operators import sampling as S
 from quarry.operators import text as T
 from quarry.operators.topk import top_k
 from quarry.sources import storage
-from quarry.sources.text import read_lines, split_keyed, tuple_text, write_lines, write_tuples
+from quarry.sources.text import read_keyed_lines, read_lines, split_keyed, tuple_text, write_lines, write_tuples
 
 
 def station_means_job(spark: SparkSession, input_path: str, output_path: str, element: str = "TMAX") -> dict:
@@ -103,6 +103,24 @@ def sampler_job(
     return {"rejected": seen.get["rejected"]}
 
 
+def climate_indices_job(spark: SparkSession, tables_dir: str, output_path: str) -> dict:
+    """Write each station's yearly climate indices as tuples; lines that cannot be read are counted."""
+    from quarry.operators.climate import yearly_indices
+    from quarry.sources.tables import read_table
+
+    parsed = R.parse_lines(read_table(spark, tables_dir, "obs_lines").select("line", "line_id", "received_at"))
+    write_tuples(yearly_indices(parsed.where("reason = 'ok'")), output_path)
+    return {"rejected": parsed.where("reason != 'ok'").count()}
+
+
+def split_keyed_job(spark: SparkSession, input_path: str, output_path: str, sep: str = ",", strict: bool = False) -> dict:
+    """Write ``key`` and ``payload`` of every line, split at the first ``sep``, to a new Parquet folder. A line without ``sep``
+    is left out and counted, or fails the job if ``strict``."""
+    seen = Observation()
+    read_keyed_lines(spark, input_path, sep, strict, seen).write.parquet(output_path)
+    return seen.get
+
+
 def hub_pages_job(spark: SparkSession, input_path: str, output_path: str, top: int = 100) -> dict:
     """Write the ``top`` most-linked pages of a dump folder as ``(pos,page,n_sources,in_links)``."""
     dump = read_lines(spark, input_path)
@@ -155,6 +173,14 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("output")
     s.add_argument("--fraction", type=float, default=0.03)
     s.add_argument("--seed", type=int, default=42)
+    s = sub.add_parser("climate-indices")
+    s.add_argument("tables_dir")
+    s.add_argument("output")
+    s = sub.add_parser("split-keyed")
+    s.add_argument("input")
+    s.add_argument("output")
+    s.add_argument("--sep", default=",")
+    s.add_argument("--strict", action="store_true")
     s = sub.add_parser("hub-pages")
     s.add_argument("input")
     s.add_argument("output")
@@ -176,6 +202,10 @@ def main(argv: list[str] | None = None) -> None:
         report = overall_mean_job(spark, a.input)
     elif a.job == "sample":
         report = sampler_job(spark, a.input, a.output, a.fraction, a.seed)
+    elif a.job == "climate-indices":
+        report = climate_indices_job(spark, a.tables_dir, a.output)
+    elif a.job == "split-keyed":
+        report = split_keyed_job(spark, a.input, a.output, a.sep, a.strict)
     elif a.job == "hub-pages":
         report = hub_pages_job(spark, a.input, a.output, a.top)
     elif a.job == "sample-seeded":

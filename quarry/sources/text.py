@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -44,10 +44,13 @@ def split_keyed(df: DataFrame, sep: str, line_col: str = "line") -> DataFrame:
     )
 
 
-def read_keyed_lines(spark: SparkSession, path: str, sep: str, strict: bool = True) -> DataFrame:
+def read_keyed_lines(spark: SparkSession, path: str, sep: str, strict: bool = True, seen: Observation | None = None) -> DataFrame:
     """Read ``key<sep>payload`` lines. With ``strict`` a line without the separator
-    fails the job (as the classic job did); otherwise such lines are dropped."""
+    fails the job (as the classic job did); otherwise such lines are dropped. ``seen``
+    gets the numbers of lines with and without it, ``kept`` and ``rejected``."""
     df = split_keyed(read_lines(spark, path), sep)
+    if seen:
+        df = df.observe(seen, F.count_if("has_sep").alias("kept"), F.count_if(~F.col("has_sep")).alias("rejected"))
     if strict:
         df = df.withColumn(
             "has_sep",

@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 
 from comparing import duck, rows_of
-from quarry.plans import samples, weather, wiki, words
+from quarry.plans import climate, samples, weather, wiki, words
 
-MODULES = (weather, words, samples, wiki)
+MODULES = (weather, climate, words, samples, wiki)
 PAIRS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
