@@ -7,16 +7,20 @@ Method, per page:
 2. list every ``div`` start/end tag and every ``a`` start tag with one regular
    expression that allows ``>`` inside quoted attribute values; a tag cut off
    before its ``>`` is not listed;
-3. fold over that list with ``aggregate`` keeping ``(depth, hrefs)``: the
-   container ``<div id="bodyContent">`` (tag name and id value in any case)
-   opens the scope at depth 1, any other ``<div>`` inside adds 1, ``</div>``
-   subtracts 1 and ``<div/>`` changes nothing; while the depth is above zero
-   every anchor's quoted ``href`` value is collected in document order. A
-   later container reopens the scope.
+3. fold over the div tags with ``aggregate``: the container
+   ``<div id="bodyContent">`` (tag name and id value in any case) opens the
+   scope at depth 1, any other ``<div>`` inside adds 1, ``</div>`` subtracts 1
+   and ``<div/>`` changes nothing. A later container opens another scope;
+4. keep the anchors whose place lies in a scope, and take their quoted
+   ``href`` values in document order.
+
+The visible text of the container comes from the same scopes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,53 +39,76 @@ _ATTR_TEMPLATE = (
 )
 
 
-def quoted_attr(tag: Column, name: str) -> Column:
-    """The value of attribute ``name`` (exact, case-sensitive name) of a start
-    tag when it is quoted with ``"`` or ``'``; null when absent or unquoted."""
-    raw = F.regexp_extract(tag, _ATTR_TEMPLATE.format(name=name), 1)
-    return F.when(F.length(raw) >= 2, raw.substr(F.lit(2), F.length(raw) - 2))
+def _quoted_attr(tag: Column, name: str) -> Column:
+    """The value of attribute ``name`` (exact, case-sensitive name) of a start tag with its quotes; empty when absent or unquoted."""
+    return F.regexp_extract(tag, _ATTR_TEMPLATE.format(name=name), 1)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _tag_info(t: Column, container_id: str) -> Column:
-    head = F.lower(t.substr(1, 5))
-    kind = (
-        F.when(head == "</div", 0)
-        .when(head.startswith("<div") & t.endswith("/>"), 2)
-        .when(head.startswith("<div"), 1)
-        .otherwise(3)
+def _container_spans(pieces: Column, container_id: str) -> Column:
+    """First and last positions of the containers in ``pieces``. Only div tags are looked at, and spans are few."""
+    placed = F.transform(pieces, lambda piece, at: F.struct(at.alias("at"), piece.alias("tag")))
+    divs = F.filter(placed, lambda p: p["tag"].rlike(r"(?i)^</?div[\s/>]") & (p["tag"].startswith("</") | ~p["tag"].endswith("/>")))
+    names = [f"{quote}{container_id.lower()}{quote}" for quote in ("'", '"')]
+    steps = F.transform(
+        divs,
+        lambda d: F.struct(
+            d["at"].alias("at"),
+            F.when(d["tag"].startswith("</"), -1).otherwise(1).alias("step"),
+            F.lower(_quoted_attr(d["tag"], "id")).isin(names).alias("container"),
+        ),
     )
-    # Only opening divs need their id and only anchors their href.
-    is_container = head.startswith("<div") & ~t.endswith("/>") & (F.lower(quoted_attr(t, "id")) == container_id.lower())
-    return F.struct(
-        kind.alias("kind"),
-        F.coalesce(is_container, F.lit(False)).alias("container"),
-        F.when(head.startswith("<a"), quoted_attr(t, "href")).alias("href"),
+
+    def closed(acc: Column, last: Column) -> Column:
+        return F.concat(acc["spans"], F.array(F.struct(acc["since"].alias("first"), last.alias("last"))))
+
+    return F.aggregate(
+        steps,
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("since"), F.array().cast("array<struct<first:int,last:int>>").alias("spans")),
+        lambda acc, d: F.struct(
+            F.when(acc["depth"] > 0, acc["depth"] + d["step"]).when((d["step"] == 1) & d["container"], 1).otherwise(0).alias("depth"),
+            F.when(acc["depth"] == 0, d["at"]).otherwise(acc["since"]).alias("since"),
+            F.when((acc["depth"] == 1) & (d["step"] == -1), closed(acc, d["at"])).otherwise(acc["spans"]).alias("spans"),
+        ),
+        lambda acc: F.when(acc["depth"] > 0, closed(acc, F.size(pieces))).otherwise(acc["spans"]),
     )
 
 
+def within_container(pieces: Column, container_id: str = CONTAINER_ID) -> Column:
+    """Those of a page's ``pieces``, its div tags among them, that stand in a container, the container's own tags included.
+    The time grows with the number of pieces, however many links or words a page has."""
+
+    def inside(pieces: Column, spans: Column) -> Column:
+        placed = F.transform(pieces, lambda piece, at: F.struct(at.alias("at"), piece.alias("piece")))
+        kept = F.filter(placed, lambda p: F.exists(spans, lambda s: (p["at"] >= s["first"]) & (p["at"] <= s["last"])))
+        return F.transform(kept, lambda p: p["piece"])
+
+    return _bound(pieces, lambda bound: _bound(_container_spans(bound, container_id), lambda spans: inside(bound, spans)))
+
+
 def anchor_hrefs(html: Column, container_id: str = CONTAINER_ID) -> Column:
     """``array<string>``: raw ``href`` values of the anchors inside the container,
     in document order, duplicates kept. Never fails: broken markup yields the
     anchors found in the intact part."""
     clean = F.regexp_replace(F.coalesce(html, F.lit("")), COMMENT_PATTERN, "")
-    tags = F.regexp_extract_all(clean, F.lit(TAG_PATTERN), 0)
-    info = F.transform(tags, lambda t: _tag_info(t, container_id))
-    # kind: 0 closing div, 1 opening div, 2 self-closing div, 3 anchor
-    folded = F.aggregate(
-        info,
-        F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("hrefs")),
-        lambda acc, t: F.struct(
-            F.when(t["kind"] == 0, F.greatest(acc["depth"] - 1, F.lit(0)))
-            .when((t["kind"] == 1) & (acc["depth"] > 0), acc["depth"] + 1)
-            .when((t["kind"] == 1) & t["container"], F.lit(1))
-            .otherwise(acc["depth"])
-            .alias("depth"),
-            F.when((t["kind"] == 3) & (acc["depth"] > 0) & t["href"].isNotNull(), F.concat(acc["hrefs"], F.array(t["href"])))
-            .otherwise(acc["hrefs"])
-            .alias("hrefs"),
-        ),
-    )
-    return folded["hrefs"]
+    tags = within_container(F.regexp_extract_all(clean, F.lit(TAG_PATTERN), 0), container_id)
+    anchors = F.filter(tags, lambda t: F.lower(t.substr(1, 2)) == "<a")
+    quoted = F.filter(F.transform(anchors, lambda t: _quoted_attr(t, "href")), lambda value: value != "")
+    return F.transform(quoted, lambda value: value.substr(F.lit(2), F.length(value) - 2))
+
+
+# A comment, a complete tag, a tag cut off (both run to the end of the text if nothing closes them), or text.
+PIECE_PATTERN = r"""(?s)<!--.*?(?:-->|\z)|<[A-Za-z/](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|<[A-Za-z/].*|[^<]++|<"""
+
+
+def article_text(html: Column, container_id: str = CONTAINER_ID) -> Column:
+    """What a reader sees inside the container: its text, with a space for every tag and comment. Entities stay as written."""
+    pieces = within_container(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(PIECE_PATTERN), 0), container_id)
+    return F.array_join(F.transform(pieces, lambda p: F.when(p.startswith("<") & (F.length(p) > 1), " ").otherwise(p)), "")
 
 
 # Relative wiki links: start with '.', end in '.html'; the target is the last

@@ -14,10 +14,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.html import article_text
 from quarry.operators import components as C
 from quarry.operators import links as L
 from quarry.operators import ranking as RK
 from quarry.operators.distances import fewest_steps
+from quarry.operators.text import search_index
 from quarry.operators.topk import top_k
 from quarry.sources import storage
 from quarry.sources.tables import read_table, table_path
@@ -112,6 +114,12 @@ def ingest_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_page_records(spark, _dump(spark, tables_dir), f"{run}/pages", f"{run}/quarantine")
 
 
+def wiki_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, page, count, n_pages, weight)`` over the article text of all pages: the index that a search reads."""
+    pages = L.filter_page_names(L.page_records(_dump(spark, tables_dir).select("line")))
+    return search_index(pages.select("page", article_text(F.col("html")).alias("text")))
+
+
 # --------------------------------------------------------------------------
 # Graph structure
 
