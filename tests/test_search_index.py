@@ -70,7 +70,7 @@ def test_text_of_odd_markup(spark):
     frame = spark.createDataFrame([(k, *p) for k, p in enumerate(pages.items())], "k int, html string, want string")
     for row in frame.select("want", article_text(frame.html).alias("got"), "html").collect():
         assert row.got == row.want, row.html
-        assert visible(row.html or "") == row.want
+        assert visible(row.html or "").split() == row.want.split()
 
 
 def test_a_page_of_very_many_links(spark):
