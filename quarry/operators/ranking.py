@@ -84,12 +84,12 @@ class RankRun:
         self.rounds = f"{self.prep}/ranks-{hashlib.sha1(repr(rule).encode()).hexdigest()[:12]}"
         stored = spark.read.parquet(f"{self.prep}/vertices")
         self.names = stored.select("vid", "page")
-        # Edges laid out by source and vertices by id. While rounds run they are kept
+        # Edges laid out and sorted by source, and vertices by id. While rounds run they are kept
         # (recomputable from storage if an executor is lost): per round only
         # the rank table and the summed inflow move.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.vertices = stored.select("vid", "dangling").repartition(parts, "vid")
-        self.edges = spark.read.parquet(f"{self.prep}/edges").repartition(parts, "src")
+        self.vertices = stored.select("vid", "dangling").repartition(parts, "vid").sortWithinPartitions("vid")
+        self.edges = spark.read.parquet(f"{self.prep}/edges").repartition(parts, "src").sortWithinPartitions("src")
         self.n = stored.count()
         self.source = None
         if rule.mode == "personal":

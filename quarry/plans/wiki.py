@@ -18,6 +18,8 @@ from quarry.functions.html import article_text
 from quarry.operators import components as C
 from quarry.operators import links as L
 from quarry.operators import ranking as RK
+from quarry.operators.circles import strongly_connected
+from quarry.operators.communities import link_communities as find_communities
 from quarry.operators.distances import fewest_steps
 from quarry.operators.text import search_index
 from quarry.operators.topk import top_k
@@ -200,6 +202,29 @@ def clicks_from_main_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.join(steps, "vid", "left").select("page", F.col("steps").alias("clicks"))
 
 
+def strongly_connected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(page, component, size)``: pages of a wiki farm between which a reader can click there and back. ``component`` is the
+    smallest name of the group; a page on no circle of links is a group of its own."""
+    graph = _graph(spark, tables_dir, "farm_dump")
+    pages = spark.read.parquet(f"{graph}/vertices").select("vid", "page")
+    groups = strongly_connected(spark.read.parquet(f"{graph}/edges"), storage.new_attempt(f"{graph}/circles"))
+    placed = pages.join(groups, "vid", "left").select("page", F.coalesce("component", "vid").alias("first"))
+    sizes = placed.groupBy("first").agg(F.count(F.lit(1)).alias("size"))
+    named = sizes.join(pages.select(F.col("vid").alias("first"), F.col("page").alias("component")), "first")
+    return placed.join(named, "first").select("page", "component", "size")
+
+
+def link_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(page, community, size, modularity)``: topics of a wiki, found from who links to whom. ``community`` is a page of the
+    group. ``modularity`` rates the whole grouping; a page without links is a group of its own."""
+    graph = _graph(spark, tables_dir)
+    pages = spark.read.parquet(f"{graph}/vertices").select("vid", "page")
+    members, score = find_communities(spark.read.parquet(f"{graph}/edges"), storage.new_attempt(f"{graph}/communities"))
+    placed = pages.join(members, "vid", "left").select("page", F.coalesce("community", "vid").alias("group"))
+    groups = placed.groupBy("group").agg(F.min("page").alias("community"), F.count(F.lit(1)).alias("size"))
+    return placed.join(groups, "group").select("page", "community", "size", F.lit(score).alias("modularity"))
+
+
 # --------------------------------------------------------------------------
 # Ranks
 
@@ -246,7 +271,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks, rounds = RK.pagerank_until_converged(
         spark, _adjacency(spark, tables_dir), _state(spark, tables_dir)
     )
-    log.info("pagerank converged after %d rounds", rounds)
+    log.warning("pagerank converged after %d rounds", rounds)
     return ranks
 
 

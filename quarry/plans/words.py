@@ -146,3 +146,8 @@ def write_word_counts_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 WRITE_WORD_COUNTS_TEXT_SQL = f"""
 SELECT '(' || w || ',' || CAST(count(*) AS VARCHAR) || ')' AS line
 FROM (SELECT unnest({TOKENS_SQL_EXPR}) AS w FROM doc_lines) GROUP BY w"""
+
+
+def misspelled_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare words that are one typing error away from a word at least ten times as common."""
+    return T.misspelled_words(T.normalized_word_count(read_table(spark, tables_dir, "doc_lines").select("line")))

@@ -13,7 +13,7 @@ import json
 from functools import cache
 from importlib import resources
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingStateDirError(RuntimeError):
@@ -153,3 +153,11 @@ def new_attempt(folder: str) -> str:
     import uuid
 
     return f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, written into a new subfolder of ``folder`` and read from there: later plans neither repeat nor contain
+    the work behind them, and lost executors lose nothing."""
+    path = new_attempt(folder)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -70,3 +70,16 @@ def test_approximate_word_statistics(spark, data_dir):
     assert {w for w, c in exact.items() if c >= 0.001 * total} <= set(hitters)
     assert all(exact.get(w, 0) >= 0.0005 * total for w in hitters)
     assert all(abs(c - exact[w]) <= 0.0005 * total for w, c in hitters.items())
+
+
+def test_misspelled_words_are_one_error_from_a_common_word(spark):
+    # Made-up counts. "receive" is common; the others differ from it in the way that their comment names.
+    counts = {
+        "receive": 100, "recieve": 3, "recive": 9, "receeive": 1, "receave": 2,  # swapped, dropped, inserted, replaced
+        "recceivee": 1, "recvieve": 1, "eceiver": 1, "reicive": 1,  # two errors
+        "receives": 11,  # too common
+        "aaaa": 50, "aaaaa": 5, "aaa": 1, "été!": 40, "etè!": 1, "ét!é": 4,
+    }
+    got = {tuple(r) for r in T.misspelled_words(spark.createDataFrame(list(counts.items()), "word string, count long")).collect()}
+    pairs = {(w, "receive") for w in ("recieve", "recive", "receeive", "receave")} | {("aaaaa", "aaaa"), ("ét!é", "été!")}
+    assert got == {(r, c, counts[r], counts[c]) for r, c in pairs}
