@@ -160,14 +160,15 @@ def nearest(
         and exists(vector, x -> x != 0) and id is not null"""
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), F.expr(queries).alias("asks")).where(usable)
     common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    rows = rows.where(F.size("vector") == (common["n"] if common else 0)).withColumn("key", F.xxhash64("vector"))
+    width = common["n"] if common else 0
+    rows = rows.where(F.size("vector") == width).withColumn("key", F.xxhash64("vector"))
 
     copies = rows.select("id", "key", F.row_number().over(Window.partitionBy("key").orderBy("id")).alias("copy"))
     copies = copies.where(F.col("copy") <= k + 1).select(F.col("key").alias("other"), "id")
     distinct = rows.groupBy("key").agg(F.min("id").alias("first_id"), F.max("asks").alias("asks"), F.first("vector").alias("vector")).checkpoint()
     norm = distinct.agg(F.max(F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * x)"))).first()[0] or 0.0
     sample = distinct.orderBy(F.xxhash64("key")).select("vector").limit(SAMPLE).collect()
-    forest = fit(np.array([r.vector for r in sample], dtype=np.float64).reshape(len(sample), -1), float(norm) ** 0.5)
+    forest = fit(np.array([r.vector for r in sample], dtype=np.float64).reshape(len(sample), width), float(norm) ** 0.5)
 
     kind = distinct.schema["vector"].dataType.simpleString()
     id_kind = distinct.schema["first_id"].dataType.simpleString()

@@ -8,6 +8,7 @@ from how much sites differ (empirical Bayes). A document's final probability com
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,9 +62,8 @@ def features(texts: pa.Array):
             yield words, np.minimum(1, 5 * np.append(counts / max(1, end - block.starts[low]), 0.2 * (1 - len(words) / (high - low))))
 
 
-def fit(texts: pa.Array, good: np.ndarray, steps: int = 2000, penalty: float = 1e-5) -> Classifier:
-    """Logistic regression by gradient descent with momentum, on words that tell good from bad."""
-    found = list(features(texts))
+def fit(found: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, steps: int = 2000, penalty: float = 1e-5) -> Classifier:
+    """Logistic regression by gradient descent with momentum, on words that tell good from bad. ``found`` has each text's features."""
     used = np.array([len(words) > 0 for words, _ in found], dtype=bool)
     found, good = [f for f, u in zip(found, used, strict=True) if u], good[used].astype(float)
     if not found:
@@ -93,13 +93,36 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int = 2000, penalty: float = 1
     return Classifier(words, of_shares, float(constant))
 
 
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = list(features(batch.column("text")))
+        columns = [pa.array([w.astype("<i4").tobytes() for w, _ in found], pa.binary()), pa.array([s.tolist() for _, s in found], pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("good"), *columns], ["id", "good", "words", "shares"])
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found, good = [], []
+    for batch in batches:
+        shares = (np.array(s) for s in batch.column("shares").to_pylist())
+        found += zip((np.frombuffer(w, "<i4").astype(np.int64) for w in batch.column("words").to_pylist()), shares, strict=True)
+        good += batch.column("good").to_pylist()
+    fit_to = fit(found, np.array(good, dtype=bool))
+    yield pa.RecordBatch.from_pydict({"words": [fit_to.words.tobytes()], "shares": [fit_to.shares.tolist()], "constant": [fit_to.constant]})
+
+
 def fitted(docs: DataFrame, labels: DataFrame, good: str, id_column: str = "doc_id", text_column: str = "text") -> Classifier:
-    """A classifier for the SQL condition ``good`` over ``labels``, fitted on :data:`SAMPLE` labelled documents at most."""
+    """A classifier for the SQL condition ``good`` over ``labels``, fitted on :data:`SAMPLE` labelled documents at most.
+
+    Texts are reduced to their features where they are read, and one task fits the classifier to those of the sample."""
     picked = labels.select(F.col(id_column).alias("id"), F.expr(good).alias("good")).where("id is not null and good is not null")
     picked = picked.groupBy("id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.join(F.broadcast(picked), "id").orderBy("id").select("text", "good").limit(SAMPLE).toArrow()
-    return fit(sample["text"].combine_chunks(), np.asarray(sample["good"], dtype=bool))
+    id_type = texts.schema["id"].dataType.simpleString()
+    sample = texts.join(F.broadcast(picked), "id").mapInArrow(_sample_features, f"id {id_type}, good boolean, words binary, shares array<double>")
+    model = sample.orderBy("id").limit(SAMPLE).coalesce(1).mapInArrow(_fit_sample, "words binary, shares array<double>, constant double").first()
+    if model is None:  # no partition at all
+        return Classifier(np.zeros(1 << WORD_BITS), np.zeros(SHARES), 0.0)
+    return Classifier(np.frombuffer(model.words), np.array(model.shares), model.constant)
 
 
 def _logit(p: Column) -> Column:

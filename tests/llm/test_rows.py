@@ -135,3 +135,15 @@ def test_neighbours_against_all_vectors(spark):
         best = [k for k in np.lexsort((np.arange(760), -scores)).tolist() if k != q][:5]
         hits += len({*best} & {*got[q]})
     assert len(got) == 38 and hits >= 0.9 * 38 * 5
+
+
+def test_neighbours_of_nothing(spark):
+    for rows in ([], [(20, [0.0, 0.0], 1), (40, None, 1), (None, [1.0, 2.0], 1)], [(20, [1.0], 1)]):
+        vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
+        assert projection_forest.nearest(vectors, "vec_id % 20 = 0").collect() == []
+
+
+def test_a_classifier_without_labels_keeps_to_even_odds(spark):
+    docs, labels = documents(spark), spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    classifier = site_quality.fitted(docs, labels, site_quality.GOOD)
+    assert not classifier.words.any() and classifier.constant == 0
