@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Links that a task is worth starting for. Most graphs soon need few tasks, which then write few files.
+LINKS_PER_TASK = 50_000
+
+
 def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low"))
 
@@ -31,7 +35,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("vertex"), F.col("b").alias("smallest")).unionByName(
                 links.select(F.col("b").alias("vertex"), F.col("b").alias("smallest"))
             ).groupBy("vertex").agg(F.min("smallest").alias("smallest"))
-        before = state
+        before, tasks = state, 1 + state[0] // LINKS_PER_TASK
+        links = links.coalesce(tasks)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = (
             both.join(_smallest_neighbour(both), "a")
@@ -41,4 +46,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         )
         low = _smallest_neighbour(larger)
         smaller = larger.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = low.select("a", F.col("low").alias("b")).unionByName(smaller).distinct().checkpoint()
+        links = low.select("a", F.col("low").alias("b")).unionByName(smaller).distinct().coalesce(tasks).checkpoint()
