@@ -1,7 +1,8 @@
 """Per-station TMAX means that grow with the files submitted.
 
-The files that are new are reduced to sums per station in one pass and merged by station into a table, which also
-records their names. Submitting a file again changes nothing, and files can arrive in any order.
+The files that are new are reduced to sums per station in one pass and added to the sums held so far. Every merge writes
+the new sums and the names of all merged files as plain Parquet folders; the newest finished pair counts. Submitting a
+file again changes nothing, and files can arrive in any order.
 """
 
 from __future__ import annotations
@@ -11,34 +12,43 @@ from pyspark.sql import functions as F
 
 from quarry.operators import readings as R
 from quarry.sources import storage
-from quarry.sources.keyed_table import current_version, merge_rows, read_keyed_table, summed
 from quarry.sources.tables import read_table, table_path
 
-SCHEMA = "station_id string, n bigint, total bigint, n_rejected bigint"
+SUMS, FILES = "station_id string, n bigint, total bigint, n_rejected bigint", "src_file string"
 
 
-def merged_files(spark: SparkSession, table: str) -> list[str]:
-    """Names of the files merged so far, those without readings included."""
-    version = current_version(spark, table)
-    return version.merged if version else []
+def _held(spark: SparkSession, table: str, output: str, schema: str) -> DataFrame:
+    newest = storage.newest_result(spark, table, ("sums", "files"))
+    return spark.read.schema(schema).parquet(f"{newest}/{output}") if newest else spark.createDataFrame([], schema)
 
 
-def merge_files(lines: DataFrame, table: str, element: str = "TMAX") -> list[str]:
-    """Merge the rows ``(src_file, line_id, line)`` of all files that the table does not have yet; returns their names.
-    A file has to be submitted whole. Rows without a file name count as one file with an empty name."""
-    done = merged_files(lines.sparkSession, table)
-    name = F.coalesce("src_file", F.lit(""))
-    lines = lines.where(~name.isin(done)) if done else lines
-    new = sorted(r[0] for r in lines.select(name).distinct().collect())
-    if new:
-        sums = R.station_means_with_rejects(lines.select("line_id", "line"), element)
-        merge_rows(sums, table, ["station_id"], summed("n", "total", "n_rejected"), done + new)
-    return new
+def merged_files(spark: SparkSession, table: str) -> DataFrame:
+    """``(src_file)``: the files merged so far, those without readings included."""
+    return _held(spark, table, "files", FILES)
+
+
+def merge_files(lines: DataFrame, table: str, element: str = "TMAX") -> bool:
+    """Merge the rows ``(src_file, line_id, line)`` of all files that the table does not have yet; False if there are none.
+
+    A file has to be submitted whole. Rows without a file name count as one file with an empty name. A merge that stops
+    halfway changes nothing. A table has one writer at a time; earlier results are left to those who may still read them.
+    """
+    spark = lines.sparkSession
+    done = merged_files(spark, table)
+    new = lines.withColumn("src_file", F.coalesce("src_file", F.lit(""))).join(done, "src_file", "left_anti")
+    if new.isEmpty():
+        return False
+    sums = R.station_means_with_rejects(new, element).select("station_id", "n", "total", "n_rejected")
+    both = sums.unionByName(_held(spark, table, "sums", SUMS)).groupBy("station_id")
+    result = storage.next_result(table, len(storage.list_names(spark, table)))
+    both.agg(*(F.sum(c).alias(c) for c in ("n", "total", "n_rejected"))).write.parquet(f"{result}/sums")
+    done.unionByName(new.select("src_file").distinct()).write.parquet(f"{result}/files")
+    return True
 
 
 def current_means(spark: SparkSession, table: str) -> DataFrame:
     """``(station_id, n, total, avg_value)`` over every merged file."""
-    held = read_keyed_table(spark, table, SCHEMA).where(F.col("n") > 0)
+    held = _held(spark, table, "sums", SUMS).where(F.col("n") > 0)
     return held.select("station_id", "n", "total", (F.col("total") / F.col("n")).alias("avg_value"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from functools import cache
 from importlib import resources
 
@@ -148,10 +149,21 @@ def finished_attempt(spark: SparkSession, folder: str, outputs: tuple[str, ...])
     return None
 
 
+def newest_result(spark: SparkSession, folder: str, outputs: tuple[str, ...] = ("",)) -> str | None:
+    """The last subfolder of ``folder``, by name, in which every name in ``outputs`` holds a finished output, or None."""
+    for name in reversed(list_names(spark, folder)):
+        if all(exists(spark, f"{folder}/{name}/{o}/_SUCCESS") for o in outputs):
+            return f"{folder}/{name}"
+    return None
+
+
+def next_result(folder: str, number: int) -> str:
+    """A fresh subfolder name that sorts after those of smaller numbers."""
+    return f"{folder}/{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def new_attempt(folder: str) -> str:
     """A fresh attempt subfolder name under ``folder``."""
-    import uuid
-
     return f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
 
 

@@ -104,10 +104,21 @@ def test_incremental_means_equal_single_pass(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     obs = spark.read.parquet(f"{tables}/obs_lines.parquet")
     files = sorted(r.src_file for r in obs.select("src_file").distinct().collect())
-    assert incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch) == files[-1:]
-    assert incremental.merge_files(obs.where(obs.src_file.isin(files[1:4])), scratch) == files[1:4]
-    assert incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch) == []
+    assert incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch)
+    assert incremental.merge_files(obs.where(obs.src_file.isin(files[1:4])), scratch)
+    assert not incremental.merge_files(obs.where(obs.src_file == files[-1]), scratch)
     incremental.merge_files(obs, scratch)
     got = rows_of(incremental.current_means(spark, scratch).collect())
     assert got == rows_of(weather.station_tmax_means(spark, tables).collect())
-    assert sorted(incremental.merged_files(spark, scratch)) == files
+    assert sorted(r.src_file for r in incremental.merged_files(spark, scratch).collect()) == files
+
+
+def test_a_merge_that_stopped_halfway_counts_for_nothing(spark, scratch):
+    # Made-up readings of one station in two files.
+    lines = spark.createDataFrame([("a", 1, "S,20140101,TMAX,4,,,,"), (None, 2, "S,20140102,TMAX,7,,,,"), ("c", 3, "odd")], "src_file string, line_id long, line string")
+    assert incremental.current_means(spark, scratch).count() == 0
+    assert incremental.merge_files(lines.where("line_id = 1"), scratch)
+    spark.createDataFrame([("S", 9, 9, 9)], incremental.SUMS).write.parquet(f"{scratch}/{9:012d}-stopped/sums")  # its list of files is missing
+    assert incremental.merge_files(lines, scratch) and not incremental.merge_files(lines, scratch)
+    assert [tuple(r) for r in incremental.current_means(spark, scratch).collect()] == [("S", 2, 11, 5.5)]
+    assert {r.src_file for r in incremental.merged_files(spark, scratch).collect()} == {"a", "", "c"}
