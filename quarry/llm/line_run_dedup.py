@@ -3,7 +3,10 @@
 Every line gets a name by its text. Each round names the stretches of twice as many lines by the names of their two
 halves, so that after k rounds equal names mean equal stretches of 2**k lines. Such a group of positions is what a
 suffix array of the corpus holds next to each other with a common prefix of that length. Only positions whose stretch
-occurs again go into the next round, and a longer run is the union of the stretches in it.
+occurs again go into the next round. Two overlapping stretches of 2**k lines name a run of any length in between.
+
+A maximal repeated run that is long enough is the union of the shortest runs in it that are long enough, one from each
+of its lines on and one up to each of its lines. So only those are named and compared.
 """
 
 from __future__ import annotations
@@ -23,32 +26,57 @@ def _repeated(stretches: DataFrame) -> DataFrame:
     return stretches.join(groups.drop("n"), "name").withColumn("later", ~place.eqNullSafe(F.col("first"))).drop("first")
 
 
+def _with_shortest_runs(lines: DataFrame, min_chars: int) -> DataFrame:
+    """``lines`` with ``upto``, the end of the shortest run of ``min_chars`` characters from a line on, and ``since``, the
+    start of the shortest one that ends with it; null where the text is too short for one."""
+    document = Window.partitionBy("id", "text_key")
+    ends = F.sum("chars").over(document.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.withColumn("ends", ends).withColumn("starts", F.col("ends") - F.col("chars"))
+    # Places rise with the characters before them, so the lines up to a sum of characters are counted, not searched.
+    upto = F.count(F.lit(1)).over(document.orderBy("starts").rangeBetween(Window.unboundedPreceding, min_chars - 1))
+    since = F.count(F.lit(1)).over(document.orderBy("ends").rangeBetween(Window.unboundedPreceding, -min_chars))
+    enough = F.max("ends").over(document) - F.col("starts") >= min_chars
+    return lines.select(
+        "id", "text_key", "at", "name",
+        F.when(enough, F.greatest(upto, F.col("at") + 1)).cast("int").alias("upto"),
+        F.when(F.col("ends") >= min_chars, F.least(since, "at")).cast("int").alias("since"),
+    )
+
+
+def _named(runs: DataFrame, level: DataFrame, size: int) -> DataFrame:
+    """Runs of ``size`` lines or more, but less than twice as many, by the names of their first and last ``size`` lines."""
+    for side, at in (("head", F.col("at")), ("tail", F.col("upto") - size)):
+        names = level.select(F.struct("id", "text_key", "at").alias("place"), F.col("name").alias(side))
+        runs = runs.join(names, F.struct("id", "text_key", at.alias("at")).eqNullSafe(F.col("place"))).drop("place")
+    return runs.withColumn("name", F.xxhash64("head", "tail", F.col("upto") - F.col("at"))).drop("head", "tail")
+
+
 def repeated_line_runs(docs: DataFrame, min_chars: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, text_key, removed)``: the sorted line numbers, from 0, that repeat an earlier run of lines.
 
-    A line is listed if it lies in a stretch of 1, 2, 4, 8 or more lines, of ``min_chars`` characters or more together,
-    that also stands earlier: in a document of smaller id, or further up. The first copy of a line is never listed.
-    ``text_key`` is the hash of the text; rows equal in id and text count as one document.
+    A line is listed if it lies in a run of lines, of ``min_chars`` characters or more together, that also stands
+    earlier: in a document of smaller id, or further up. The first copy of a line is never listed. ``text_key`` is the
+    hash of the text; rows equal in id and text count as one document.
     """
     text, key = F.col(text_column), F.xxhash64(text_column)
     texts = docs.select(F.col(id_column).alias("id"), key.alias("text_key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
     lines = texts.select("id", "text_key", "at", F.xxhash64("line").alias("name"), F.length("line").alias("chars"))
-    level = _repeated(lines.distinct()).checkpoint()
+    lines = lines.repartition("id", "text_key").distinct()
+    level = singles = _repeated(_with_shortest_runs(lines, min_chars)).checkpoint()
+    # Every line of a repeated run is repeated, so the runs to compare are among those of repeated lines.
+    runs = level.select("id", "text_key", "at", "upto").unionByName(level.select("id", "text_key", F.col("since").alias("at"), (F.col("at") + 1).alias("upto")))
+    runs = runs.where("upto - at > 1").distinct().checkpoint()
+    longest = runs.agg(F.max(F.col("upto") - F.col("at"))).first()[0] or 1
     in_document = Window.partitionBy("id", "text_key").orderBy("at")
-    size, covers = 1, []
-    while not level.isEmpty():
-        covers.append(level.where(F.col("later") & (F.col("chars") >= min_chars)).select("id", "text_key", "at", (F.col("at") + size).alias("upto")))
-        nexts = {c: F.lead(c, size).over(in_document) for c in ("at", "name", "chars")}
-        doubled = level.select("id", "text_key", "at", "name", "chars", *(x.alias(f"next_{c}") for c, x in nexts.items()))
-        doubled = doubled.where(F.col("next_at") == F.col("at") + size).select(
-            "id", "text_key", "at", F.xxhash64("name", "next_name").alias("name"), (F.col("chars") + F.col("next_chars")).alias("chars")
-        )
-        if size == 1:
-            singles = level.select("id", "text_key", "at", F.col("at").alias("upto"))
+    size, covers = 1, [singles.where("later and upto = at + 1").select("id", "text_key", "at", "upto")]
+    while 2 * size <= longest:
+        nexts = level.select("id", "text_key", "at", "name", *(F.lead(c, size).over(in_document).alias(f"next_{c}") for c in ("at", "name")))
+        doubled = nexts.where(F.col("next_at") == F.col("at") + size).select("id", "text_key", "at", F.xxhash64("name", "next_name").alias("name"))
         level, size = _repeated(doubled).checkpoint(), size * 2
-    if not covers:
-        return texts.where("false").groupBy("id", "text_key").agg(F.collect_list("at").alias("removed"))
-    reach = reduce(DataFrame.unionByName, covers, singles).groupBy("id", "text_key", "at").agg(F.max("upto").alias("upto"))
+        named = _named(runs.where(f"upto - at >= {size} and upto - at < {2 * size}"), level, size)
+        covers.append(_repeated(named).where("later").select("id", "text_key", "at", "upto"))
+    reach = reduce(DataFrame.unionByName, covers, singles.select("id", "text_key", "at", F.col("at").alias("upto")))
+    reach = reach.groupBy("id", "text_key", "at").agg(F.max("upto").alias("upto"))
     covered = F.max("upto").over(in_document.rowsBetween(Window.unboundedPreceding, 0)) > F.col("at")
     return reach.withColumn("covered", covered).where("covered").groupBy("id", "text_key").agg(F.sort_array(F.collect_list("at")).alias("removed"))
 

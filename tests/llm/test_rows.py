@@ -67,16 +67,18 @@ def test_rebalanced_map_is_stored_as_a_new_version(spark, scratch):
     assert max(held) - min(held) <= 100
 
 
-def test_line_runs_against_all_stretches(spark):
+def test_line_runs_against_all_runs(spark):
     rng = random.Random(5)
-    pool = ["", "x", "short", *(prose(rng, 6) for _ in range(6))]
+    pool = ["", "x", "short", "eight ch", *(prose(rng, 6) for _ in range(4))]
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randint(1, 12))) for _ in range(40)] + [None, ""]
+    for run in (["line one", "line two", "line 003"], [""] * 30 + ["a", "b"] * 10, list("abcdefghijklmnopqrstuvw")):
+        texts += ["\n".join([f"own {k}", *run, f"end {k}"]) for k in range(3)]
     docs = spark.createDataFrame([(k, t, "x", 0) for k, t in enumerate(texts)], "doc_id long, text string, removed string, n_lines int")
     seen, want = set(), {}
     for k, text in enumerate(texts):
         lines, gone = (text or "").split("\n"), set()
-        for size in (1, 2, 4, 8):
-            for at in range(len(lines) - size + 1 if text is not None else 0):
+        for at in range(len(lines) if text is not None else 0):
+            for size in range(1, len(lines) - at + 1):
                 run = tuple(lines[at : at + size])
                 if run in seen and sum(map(len, run)) >= 20:
                     gone.update(range(at, at + size))
