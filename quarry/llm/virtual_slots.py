@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources import storage
 from quarry.sources.tables import read_table
 
 SLOTS = 1 << 14
@@ -100,11 +101,31 @@ def assign(docs: DataFrame, slots: DataFrame, id_column: str = "doc_id", text_co
     )
 
 
+def balanced_map(loads: DataFrame, folder: str, shards: int, tolerance: float = 0.001, edits: int = 6) -> DataFrame:
+    """The latest map in ``folder``, edited until no shard holds over ``tolerance`` more than the mean.
+
+    A folder without a map gets an even one for ``shards`` shards first; a stored map keeps its number of shards. Every edit
+    is stored as a new version. After ``edits`` of them the map stays as it is: a slot is never split, so very few or very
+    uneven records can leave a larger difference.
+    """
+    spark = loads.sparkSession
+    if not storage.exists(spark, f"{folder}/_SUCCESS"):
+        save_map(slot_map(spark, shards), folder)
+    for _ in range(edits):
+        current = load_map(spark, folder)
+        held = current.join(loads, "slot", "left").groupBy("shard").agg(F.coalesce(F.sum("bytes"), F.lit(0)).alias("held"))
+        most, mean = held.agg(F.max("held"), F.avg("held")).first()
+        if most <= (1 + tolerance) * mean:
+            break
+        save_map(rebalanced(current, loads), folder)
+    return load_map(spark, folder)
+
+
 def documents_sharded(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
-    """Shard and place of every document, and the shard it would have with one shard more."""
-    now, grown = slot_map(spark, shards), slot_map(spark, shards + 1, version=2)
-    placed = assign(read_table(spark, tables_dir, "documents"), now)
-    grown = grown.select(F.col("slot").alias("virtual_slot"), F.col("shard").alias("grown_shard"))
-    return placed.join(grown, "virtual_slot").select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("place").alias("slot"), "grown_shard", "virtual_slot"
+    """Shard and place of every document, where the shards hold nearly the same number of bytes."""
+    docs = read_table(spark, tables_dir, "documents")
+    slots = balanced_map(slot_loads(docs).checkpoint(), storage.new_attempt(f"{storage.state_root(spark)}/slot-maps"), shards)
+    return assign(docs, slots).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -67,6 +68,20 @@ def test_rebalanced_map_is_stored_as_a_new_version(spark, scratch):
     assert max(held) - min(held) <= 100
 
 
+def test_shards_by_load(spark, scratch):
+    docs = documents(spark).unionByName(documents(spark, 4).withColumn("doc_id", F.col("doc_id") + 100)).where("length(text) < 5000 or text is null")
+    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+    slots = virtual_slots.balanced_map(virtual_slots.slot_loads(docs), f"{scratch}/slots", 3)
+    rows = virtual_slots.assign(docs, slots).collect()
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {k: (len(t) + 8, zlib.crc32(t)) for k, t in texts.items()}
+    held = collections.Counter()
+    for r in rows:
+        held[r.shard] += r.size
+    assert len(rows) == len(texts) and len(held) == 3 and max(held.values()) - min(held.values()) <= max(map(len, texts.values()))
+    again = virtual_slots.balanced_map(virtual_slots.slot_loads(docs.where("false")), f"{scratch}/slots", 3)
+    assert sorted(again.collect()) == sorted(slots.collect())  # without rows there is nothing to move
+
+
 def test_line_runs_against_all_runs(spark):
     rng = random.Random(5)
     pool = ["", "x", "short", "eight ch", *(prose(rng, 6) for _ in range(4))]
