@@ -20,7 +20,8 @@ Per round there is one join of the edge table with the previous ranks (the
 edges are hash-partitioned on ``src`` once per run and kept in that layout, so
 only the vertex-sized rank table moves), one aggregation by ``dst`` whose
 map-side partial sums absorb hub pages, and one join of the sums with the
-vertex table. The dangling mass is a scalar computed from the rank table.
+vertex table. These are merge joins: a broadcast would pass the ranks through
+Spark's driver in every round. The dangling mass is a scalar computed from the rank table.
 """
 
 from __future__ import annotations
@@ -106,7 +107,7 @@ class RankRun:
         return done
 
     def _named(self, ranks: DataFrame) -> DataFrame:
-        return ranks.join(self.names, "vid").select("page", "rank")
+        return ranks.join(self.names.hint("merge"), "vid").select("page", "rank")
 
     # -- rounds --------------------------------------------------------------
     def _initial(self) -> DataFrame:
@@ -120,12 +121,12 @@ class RankRun:
         a = self.rule.teleport
         r = ranks.select(F.col("vid").alias("src"), "rank")
         inflow = (
-            self.edges.join(r, "src")
+            self.edges.join(r.hint("merge"), "src")
             .groupBy(F.col("dst").alias("vid"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         if self.rule.mode == "compat":
-            return inflow.join(self.vertices, "vid").select(
+            return inflow.join(self.vertices.hint("merge"), "vid").select(
                 "vid", (F.lit(a / self.n) + F.lit(1 - a) * F.col("inflow")).alias("rank"), "dangling"
             )
         # Dangling mass as a scalar subquery of this round's plan (no driver trip).
@@ -137,7 +138,7 @@ class RankRun:
             spread: Column = F.when(at_source, mass).otherwise(F.lit(0.0))
         else:
             jump, spread = F.lit(a / self.n), mass / F.lit(float(self.n))
-        return self.vertices.join(inflow, "vid", "left").select(
+        return self.vertices.join(inflow.hint("merge"), "vid", "left").select(
             "vid", (jump + F.lit(1 - a) * (received + spread)).alias("rank"), "dangling"
         )
 
@@ -186,7 +187,7 @@ class RankRun:
         if storage.exists(self.spark, marker):
             return float(storage.read_text_file(self.spark, marker))
         o = old.select("vid", F.col("rank").alias("_old"))
-        d = new.join(o, "vid", "full").agg(
+        d = new.join(o.hint("merge"), "vid", "full").agg(
             F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0))))
         )
         change = float(d.collect()[0][0] or 0.0)

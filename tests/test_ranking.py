@@ -62,6 +62,13 @@ def test_fixed_point_and_personalized(spark, adjacency, scratch, tmp_path):
     assert personal["A"] > 0.85 and sum(personal.values()) == pytest.approx(1.0)
 
 
+@pytest.mark.parametrize("mode", ["uniform", "compat"])
+def test_rounds_broadcast_no_ranks(spark, adjacency, scratch, mode):
+    run = RK.RankRun(spark, adjacency, scratch, RK.RankRule(mode=mode))
+    round_ = run._named(run._step(run._initial()))
+    assert "Broadcast" not in round_._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rules_share_one_graph(spark, adjacency, scratch):
     RK.pagerank(spark, adjacency, scratch, iterations=1)
     never_read = adjacency.withColumn("outlinks", F.raise_error(F.lit("parsed again")).cast("array<string>"))
