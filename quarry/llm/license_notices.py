@@ -1,9 +1,10 @@
 """Find licence notices and name their families.
 
-A multinomial logistic regression on words and word pairs learns from sample notices and from ordinary paragraphs. Its
-probability threshold is set so that no ordinary paragraph of a second sample passes, and a prediction also has to
-share most of its words with a known notice of the family. Anything else is unknown. Only paragraphs that could share so
-many words are scored, see :func:`_telling`.
+A multinomial logistic regression on words and word pairs learns from known notices and from the ordinary lines of the
+texts. Only paragraphs that could share most of their words with a known notice are scored, see :func:`_telling`; of these,
+all lines of texts without a licence term count as ordinary. The model learns from one half of them, and its probability
+threshold is set so that at most one in a thousand of the other half passes. A prediction also has to share most of its
+words with a known notice of the family. Anything else is unknown.
 """
 
 from __future__ import annotations
@@ -90,7 +91,11 @@ OTHERS = [
 TERMS = r"(?i)licen[sc]e|copyright|permission|permitted|rights reserved|public domain"
 #: The end of a line that the next one does not go on from.
 SENTENCE_END = r"[.!?:;][^\p{L}\p{N}]*$"
-ORDINARY, BITS = 2000, 13
+#: The weight of a known notice, the most that an ordinary line has, and the most that all ordinary lines have together.
+KNOWN_WEIGHT, LINE_WEIGHT, ORDINARY_WEIGHT = 20.0, 0.1, 200.0
+BITS = 13
+#: The share of ordinary lines whose probability lies below the threshold.
+BELOW = 0.999
 #: Share of the words of a known notice that a paragraph must have.
 OVERLAP = 0.6
 
@@ -111,13 +116,19 @@ def _vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _telling(ordinary: list[str]) -> str:
+def _counts(texts: DataFrame) -> Counter[str]:
+    """In how many of all ``texts`` each word of the known notices occurs."""
+    known = sorted({word for family in NOTICES.values() for t in family for word in re.findall("[a-z]+|[0-9]+", t.lower())})
+    found = texts.select(F.explode(F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, known)))).alias("word"))
+    return Counter({row.word: row["count"] for row in found.groupBy("word").count().collect()})
+
+
+def _telling(counts: Counter[str]) -> str:
     """A pattern that every lower-cased paragraph matches that has :data:`OVERLAP` of the words of a known notice.
 
     Such a paragraph lacks so few words of the notice that it has one at least of any larger choice of them. The choice
-    is of those that are rarest in ``ordinary`` paragraphs.
+    is of those with the smallest ``counts``.
     """
-    counts = Counter(word for line in ordinary for word in set(re.findall("[a-z]+|[0-9]+", line.lower())))
     telling = set()
     for notice in (t for family in NOTICES.values() for t in family):
         words = sorted(set(re.findall("[a-z]+|[0-9]+", notice.lower())), key=lambda word: (counts[word], -len(word), word))
@@ -152,26 +163,37 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     families = list(NOTICES)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    ordinary = (
-        texts.where(~F.col("text").rlike(TERMS))
-        .select(F.split("text", "\n")[0].alias("line"), F.xxhash64("text").alias("order"))
-        .orderBy("order")
-        .limit(2 * ORDINARY)
-    )
     notices = F.array(*(F.array(*(_words(F.lit(t)) for t in NOTICES[f])) for f in families))
 
     def share(notice: Column, words: Column) -> Column:
         return F.size(F.array_intersect(notice, words)) / F.size(F.array_distinct(notice))
 
+    telling = _telling(_counts(texts))
+
+    def hinted(text: Column) -> Column:
+        return text.rlike(TERMS) | F.lower(text).rlike(telling)
+
+    paragraphs = (
+        texts.where(hinted(F.col("text")))
+        .select("id", F.monotonically_increasing_id().alias("row"), (~F.col("text").rlike(TERMS)).alias("plain"), F.inline(_paragraphs(F.col("text"))))
+        .withColumn("whole", F.concat_ws("\n", "lines"))
+        .where(hinted(F.col("whole")))
+    )
+    single = F.transform("lines", lambda line, k: F.struct((F.col("start") + k).alias("line_number"), line.alias("line"), F.lit(False).alias("wrapped")))
+    joined = F.array(F.struct(F.col("start").alias("line_number"), F.col("whole").alias("line"), F.lit(True).alias("wrapped")))
+    pieces = paragraphs.select("id", "row", "plain", "start", F.inline(F.when(F.size("lines") > 1, F.concat(single, joined)).otherwise(single)))
+    pieces = pieces.where(hinted(F.col("line"))).checkpoint()
+
     like_notice = F.exists(F.flatten(notices), lambda notice: share(notice, F.col("words")) >= OVERLAP)
-    ordinary = ordinary.withColumn("words", _words(F.col("line"))).where(~like_notice).drop("words").checkpoint()
+    ordinary = pieces.where("plain and not wrapped").withColumn("words", _words(F.col("line"))).where(~like_notice)
+    ordinary = ordinary.select("line", (F.xxhash64("line") % 2 == 0).alias("learnt")).checkpoint()
     known = F.array(*(F.struct(F.lit(k).cast("double").alias("label"), F.lit(t).alias("line")) for k, f in enumerate(families) for t in NOTICES[f]))
     others = F.array(*(F.struct(F.lit(float(len(families))).alias("label"), F.lit(t).alias("line")) for t in OTHERS))
-    spark = docs.sparkSession
-    samples = spark.range(1).select(F.inline(F.concat(known, others))).withColumn("weight", F.lit(20.0))
-    first = ordinary.where("order % 2 = 0").select(F.lit(float(len(families))).alias("label"), "line", F.lit(0.1).alias("weight"))
+    samples = docs.sparkSession.range(1).select(F.inline(F.concat(known, others))).withColumn("weight", F.lit(KNOWN_WEIGHT))
+    weight = min(LINE_WEIGHT, ORDINARY_WEIGHT / max(1, ordinary.where("learnt").count()))
+    learnt = ordinary.where("learnt").select(F.lit(float(len(families))).alias("label"), "line", F.lit(weight).alias("weight"))
     model = LogisticRegression(family="multinomial", weightCol="weight", regParam=2e-4, elasticNetParam=0.5, maxIter=60).fit(
-        _vectors(samples.unionByName(first)).coalesce(1).select("label", "features", "weight").checkpoint()
+        _vectors(samples.unionByName(learnt)).select("label", "features", "weight").checkpoint()
     )
 
     def scored(rows: DataFrame) -> DataFrame:
@@ -179,25 +201,10 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
         out = model.transform(_vectors(rows)).withColumn("chances", chances).withColumn("probability", F.array_max("chances"))
         return out.withColumn("best", F.array_position("chances", F.col("probability")).cast("int"))
 
-    held_out = ordinary.where("order % 2 != 0").select("line")
-    threshold = max(0.5, scored(held_out).agg(F.max("probability")).first()[0] or 0.0)
+    held_out = scored(ordinary.where("not learnt"))
+    threshold = max(0.5, held_out.agg(F.percentile_approx("probability", BELOW, 100_000)).first()[0] or 0.0)
 
-    telling = _telling([row.line for row in ordinary.select("line").collect()])
-
-    def hinted(text: Column) -> Column:
-        return text.rlike(TERMS) | F.lower(text).rlike(telling)
-
-    paragraphs = (
-        texts.where(hinted(F.col("text")))
-        .withColumn("row", F.monotonically_increasing_id())
-        .select("id", "row", F.inline(_paragraphs(F.col("text"))))
-        .withColumn("whole", F.concat_ws("\n", "lines"))
-        .where(hinted(F.col("whole")))
-    )
-    single = F.transform("lines", lambda line, k: F.struct((F.col("start") + k).alias("line_number"), line.alias("line"), F.lit(False).alias("wrapped")))
-    joined = F.array(F.struct(F.col("start").alias("line_number"), F.col("whole").alias("line"), F.lit(True).alias("wrapped")))
-    pieces = paragraphs.select("id", "row", "start", F.inline(F.when(F.size("lines") > 1, F.concat(single, joined)).otherwise(single)))
-    found = scored(pieces.where(hinted(F.col("line"))))
+    found = scored(pieces)
     found = found.withColumn("overlap", F.array_max(F.transform(F.get(notices, F.col("best") - 1), lambda notice: share(notice, F.col("words")))))
     found = found.withColumn("sure", (F.col("probability") > threshold) & (F.col("overlap") >= OVERLAP))
     found = found.where(F.col("sure") | (~F.col("wrapped") & F.col("line").rlike(TERMS)))

@@ -139,6 +139,17 @@ def test_license_notices_in_other_words_and_wrapped(spark):
     assert sorted(got) == [(900, 0, texts[0], "GPL"), (901, 0, texts[1], "Apache"), (902, 0, texts[2], "CC BY-SA"), (903, 2, header, "GPL")]
 
 
+def test_license_notices_learn_from_every_ordinary_line(spark, monkeypatch):
+    fitted = []
+    fit = license_notices.LogisticRegression.fit
+    monkeypatch.setattr(license_notices.LogisticRegression, "fit", lambda self, rows: fitted.append(rows.count()) or fit(self, rows))
+    # Made-up lines, none of them first in its text, each with one word of a short notice; two of the three words are looked for.
+    line = "'Number ', id, ' is ', array('all', 'rights', 'reserved')[id % 3], '.'"
+    docs = spark.range(9000).selectExpr("id as doc_id", f"concat('Nothing.\\n', {line}) as text")
+    assert license_notices.license_notices(docs).count() == 0
+    assert 2800 < fitted[0] < 3300  # half of the lines with these words, and the known notices
+
+
 def test_neighbours_against_all_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = [*rng.normal(size=(700, 8)).tolist(), *([[1.0] * 8] * 60), None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0]]
