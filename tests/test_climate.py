@@ -76,7 +76,7 @@ def test_new_years_leave_stored_ones_as_they_are(spark, scratch):
 def test_silence_is_told_once_also_after_a_restart(spark, scratch):
     def arrive(number, *lines):
         rows = [(k, "x.csv", line, dt.datetime.fromisoformat(at)) for k, (line, at) in enumerate(lines)]
-        spark.createDataFrame(rows, "line_id long, src_file string, line string, received_at timestamp_ntz").write.parquet(f"{scratch}/in/{number}")
+        spark.createDataFrame(rows, "line_id long, src_file string, line string, received_at timestamp_ntz").coalesce(1).write.parquet(f"{scratch}/in/{number}")
 
     def alerts():
         source = spark.readStream.schema("line_id long, src_file string, line string, received_at timestamp_ntz").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
