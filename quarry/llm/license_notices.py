@@ -123,8 +123,8 @@ def _counts(texts: DataFrame) -> Counter[str]:
     return Counter({row.word: row["count"] for row in found.groupBy("word").count().collect()})
 
 
-def _telling(counts: Counter[str]) -> str:
-    """A pattern that every lower-cased paragraph matches that has :data:`OVERLAP` of the words of a known notice.
+def _telling(counts: Counter[str]) -> list[str]:
+    """Words of which every paragraph has one that has :data:`OVERLAP` of the words of a known notice.
 
     Such a paragraph lacks so few words of the notice that it has one at least of any larger choice of them. The choice
     is of those with the smallest ``counts``.
@@ -134,8 +134,7 @@ def _telling(counts: Counter[str]) -> str:
         words = sorted(set(re.findall("[a-z]+|[0-9]+", notice.lower())), key=lambda word: (counts[word], -len(word), word))
         lacking = max(k for k in range(len(words)) if (len(words) - k) / len(words) >= OVERLAP)
         telling.update(words[: lacking + 1])
-    letters, digits = ("|".join(sorted(w for w in telling if w.isdigit() == kind)) or "$^" for kind in (False, True))
-    return f"(?<![a-z])(?:{letters})(?![a-z])|(?<![0-9])(?:{digits})(?![0-9])"
+    return sorted(telling)
 
 
 def _paragraphs(text: Column) -> Column:
@@ -168,10 +167,10 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def share(notice: Column, words: Column) -> Column:
         return F.size(F.array_intersect(notice, words)) / F.size(F.array_distinct(notice))
 
-    telling = _telling(_counts(texts))
+    telling = F.array(*map(F.lit, _telling(_counts(texts))))
 
     def hinted(text: Column) -> Column:
-        return text.rlike(TERMS) | F.lower(text).rlike(telling)
+        return text.rlike(TERMS) | F.arrays_overlap(_words(text), telling)
 
     paragraphs = (
         texts.where(hinted(F.col("text")))
