@@ -25,6 +25,8 @@ from quarry.sources.tables import read_table
 BUCKET_BYTES = 32 << 20
 #: Tokens a task holds before it packs some, and the smallest piece a source gives while it has more.
 BUFFER_TOKENS, PIECE = 4 << 20, 64
+#: Rows that a task turns into Python objects at once, and tokens that it packs before it hands them on.
+ROWS, PACKED_TOKENS = 64, 256 << 10
 
 PIECES = "sequence_id long, offset long, start long, length long, doc_tokens long, ids binary"
 
@@ -81,20 +83,20 @@ def _pack(path: str, end_id: int, window: int, types: list[pa.DataType]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, bucket = encoding(path), None, None
 
-        def packed() -> pa.RecordBatch:
-            columns = zip(*packer.out, strict=True) if packer.out else [[]] * 8
-            kinds = [*[pa.int64()] * 5, pa.binary(), *types]
-            names = ["sequence_id", "offset", "start", "length", "doc_tokens", "ids", "id", "source"]
-            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
-            packer.out = []
-            return batch
+        def packed(leave: int) -> Iterator[pa.RecordBatch]:
+            while packer.held > leave:
+                packer.pack(max(leave, packer.held - PACKED_TOKENS))
+                kinds = [*[pa.int64()] * 5, pa.binary(), *types]
+                names = ["sequence_id", "offset", "start", "length", "doc_tokens", "ids", "id", "source"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packer.out, strict=True), kinds, strict=True)], names)
+                packer.out = []
 
         for batch in batches:
-            for row_bucket, source, share, owed, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows = (row for k in range(0, len(batch), ROWS) for row in zip(*(c.to_pylist() for c in batch.slice(k, ROWS).columns), strict=True))
+            for row_bucket, source, share, owed, doc_id, text in rows:
                 if row_bucket != bucket:
                     if packer:
-                        packer.pack(0)
-                        yield packed()
+                        yield from packed(0)
                     bucket, packer = row_bucket, _Packer(row_bucket, window)
                 if share is not None:
                     packer.owe(source, share, owed)
@@ -102,11 +104,9 @@ def _pack(path: str, end_id: int, window: int, types: list[pa.DataType]):
                 ids = encoder.encode_to_numpy(text or "", allowed_special="all")
                 packer.add(source, doc_id, np.append(ids, end_id).astype("<u4"))
                 if packer.held > BUFFER_TOKENS:
-                    packer.pack(BUFFER_TOKENS // 2)
-                    yield packed()
+                    yield from packed(BUFFER_TOKENS // 2)
         if packer:
-            packer.pack(0)
-            yield packed()
+            yield from packed(0)
 
     return run
 

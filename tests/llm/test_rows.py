@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from made_up import documents, prose
 from pyspark.sql import functions as F
@@ -45,6 +46,16 @@ def test_packing_is_a_round_trip(spark, vocabulary):
     assert mixture_packing.pack_mixture(docs.where("false"), vocabulary).count() == 0
 
 
+def test_packed_tokens_are_handed_on_in_small_batches(vocabulary):
+    texts, names = ["a b" * 5000] * 80, ["bucket", "source", "share", "owed", "id", "text"]
+    rows = [(0, "s", 1.0, 0.0, None, None), *((0, "s", None, None, k, text) for k, text in enumerate(texts))]
+    kinds = [pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.int64(), pa.string()]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+    sizes = [sum(b.column("length").to_pylist()) for b in mixture_packing._pack(vocabulary, 1, 2048, [pa.int64(), pa.string()])(iter([batch]))]
+    assert sum(sizes) == sum(len(encoding(vocabulary).encode(t)) + 1 for t in texts)
+    assert len(sizes) > 1 and max(sizes) < mixture_packing.PACKED_TOKENS + 2048
+
+
 def test_shards_have_no_gaps_and_grow_only_into_the_new_one(spark):
     docs = documents(spark).withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id") % 40))
     now, grown = virtual_slots.slot_map(spark, 5), virtual_slots.slot_map(spark, 6)
