@@ -117,6 +117,13 @@ def test_exact_passages_are_found_where_others_hold_parts(spark):
     assert sorted((r.start, r.end) for r in found if r.doc_id == len(rows) - 1) == [(0, 40), (70, 110), (140, 180)]
 
 
+def test_equal_texts_are_listed_once_with_the_first(spark):
+    text = prose(random.Random(10), 50)
+    rows = [(4, text), (7, text), (9, text), (9, text), (11, "too short"), (12, "too short")]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(7, 0, 50, 4, 0, 50, 50), (9, 0, 50, 4, 0, 50, 50)]
+
+
 def test_chains_rise_in_both_texts():
     import numpy as np
 
