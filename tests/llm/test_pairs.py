@@ -124,6 +124,15 @@ def test_equal_texts_are_listed_once_with_the_first(spark):
     assert sorted(map(tuple, found)) == [(7, 0, 50, 4, 0, 50, 50), (9, 0, 50, 4, 0, 50, 50)]
 
 
+def test_texts_that_repeat_one_word_are_covered_by_few_passages(spark):
+    rows = [(k, " ".join([f"own{k}", *["again"] * n, f"last{k}"])) for k, n in enumerate((70, 2000, 2001))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for k, n in ((1, 2000), (2, 2001)):
+        own = [r for r in found if r.doc_id == k]
+        assert set().union(*(range(r.start, r.end) for r in own)) == set(range(1, n + 1))
+        assert len(own) <= 2 * 2 * (n // 40 + 1)  # two places in every 40 words, each with two others at most
+
+
 def test_chains_rise_in_both_texts():
     import numpy as np
 
